@@ -1,0 +1,41 @@
+"""Joining raw, skewed rows to a per-key lookup without overloading one task.
+
+Postings are heavily skewed: a transit account can sit on a tenth (or, by assumption, a
+third) of all legs. A shuffle join on (on_date, account_rk) would send all of that
+account's legs for a day to one task. `lookup_join` splits the keys instead:
+
+* the lookup is unique per key and already carries each key's row count, computed by an
+  aggregate that combines map-side;
+* keys above `hot_rows` rows are at most total / hot_rows in number, so their lookup rows
+  are broadcast (after a size check) and joined where the raw rows already are;
+* all other keys take an ordinary shuffle join, where no key exceeds `hot_rows` rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from saldo.operators.bounded import broadcast_if_small
+
+# Rows per key above which a key is treated as hot.
+HOT_ROWS = 1_000_000
+# Upper bound on hot keys broadcast at once.
+HOT_KEYS = 200_000
+
+
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    count_col: str = "n_rows",
+    hot_rows: int = HOT_ROWS,
+    how: str = "left",
+) -> DataFrame:
+    """rows joined to lookup on keys; lookup is unique per key and has count_col."""
+    hot = lookup.where(F.col(count_col) > hot_rows).drop(count_col)
+    cold = lookup.where(F.col(count_col) <= hot_rows).drop(count_col)
+    hot_keys = broadcast_if_small(hot.select(*keys), HOT_KEYS)
+    hot_part = rows.join(hot_keys, keys, "left_semi").join(broadcast_if_small(hot, HOT_KEYS), keys, how)
+    cold_part = rows.join(hot_keys, keys, "left_anti").join(cold, keys, how)
+    return hot_part.unionByName(cold_part)

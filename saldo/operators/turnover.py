@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldo.functions.money import to_base, to_money
-from saldo.functions.types import as_date, zero_money
+from saldo.functions.types import RATE, as_date, one_rate, zero_money
 from saldo.operators.bounded import broadcast_if_small
 from saldo.operators.rates import daily_rates
+from saldo.operators.skew import lookup_join
 from saldo.operators.versions import with_version
 
 
@@ -84,12 +85,14 @@ def account_turnover(
     rates: DataFrame,
     start: dt.date | str,
     end: dt.date | str | None = None,
+    keep_currency: bool = False,
 ) -> DataFrame:
     """Turnover mart rows for every date in [start, end] (end defaults to start).
 
     Totals are summed first and converted second: each rouble column is the total times
     the rate of the account's own currency, rounded once to 8 places. An account without a
     valid version, a currency without a rate row, or a NULL rate converts at 1.
+    keep_currency adds the currency_rk used (NULL without a valid version).
     """
     end = start if end is None else end
     totals = account_totals(postings, start, end)
@@ -101,6 +104,31 @@ def account_turnover(
         to_base(F.col("credit_amount"), F.col("rate")).alias("credit_amount_rub"),
         "debet_amount",
         to_base(F.col("debet_amount"), F.col("rate")).alias("debet_amount_rub"),
+        *(["currency_rk"] if keep_currency else []),
+    )
+
+
+def priced_legs(postings: DataFrame, accounts: DataFrame, rates: DataFrame, start, end) -> DataFrame:
+    """Every leg of [start, end] with its account's currency and turnover rate.
+
+    Columns: on_date, side, account_rk, amount, currency_rk, rate (1 when absent or NULL),
+    amount_rub. The currency and rate are resolved once per account-day and joined back
+    to the legs with `lookup_join`, which keeps hot accounts off a single task.
+    """
+    legs = posting_legs(postings_between(postings, start, end))
+    named = legs.where(F.col("account_rk").isNotNull())
+    days = named.groupBy("on_date", "account_rk").agg(F.count(F.lit(1)).alias("n_rows"))
+    lookup = with_turnover_rate(days, accounts, rates, start, end).select(
+        "on_date", "account_rk", "n_rows", "currency_rk", "rate"
+    )
+    priced = lookup_join(named, lookup, ["on_date", "account_rk"]).unionByName(
+        legs.where(F.col("account_rk").isNull()).select(
+            "*", F.lit(None).cast("bigint").alias("currency_rk"), F.lit(None).cast(RATE).alias("rate")
+        )
+    )
+    rate = F.coalesce(F.col("rate"), one_rate())
+    return priced.select(
+        "on_date", "side", "account_rk", "amount", "currency_rk", rate.alias("rate"), to_base(F.col("amount"), rate).alias("amount_rub")
     )
 
 
