@@ -64,14 +64,16 @@ def is_known(char_type: Column) -> Column:
     return F.coalesce((char_type == ASSET) | (char_type == LIABILITY), F.lit(False))
 
 
-def roll_balances(spine: DataFrame, turnover: DataFrame, previous: DataFrame) -> DataFrame:
+def roll_balances(spine: DataFrame, turnover: DataFrame, previous: DataFrame, detail: bool = False) -> DataFrame:
     """Closing balances for every spine row.
 
     spine: on_date, account_rk, char_type (plus any extra columns to carry).
     turnover: on_date, account_rk and the four turnover columns; missing rows count as 0.
     previous: on_date, account_rk, balance_out, balance_out_rub, stored for the day
       before each account's first spine day; a missing or NULL value counts as 0.
-    Output: the spine columns, balance_out, balance_out_rub.
+    Output: the spine columns, balance_out, balance_out_rub. With detail, also `opening`
+    (balance_out of the previous calendar day, NULL when that row is missing or NULL) and
+    the day's four turnover columns (0 when absent).
     """
     extra = [c for c in spine.columns if c not in ("on_date", "account_rk", "char_type")]
     null_money = F.lit(None).cast(MONEY)
@@ -115,6 +117,7 @@ def roll_balances(spine: DataFrame, turnover: DataFrame, previous: DataFrame) ->
         "char_type",
         *extra,
         *[F.coalesce(F.max(F.when(F.col("_kind") == 1, F.col(c))).over(same_day), zero_money()).alias(c) for c in _AMOUNTS],
+        F.max(F.when(F.col("_kind") == 0, F.col("_prev"))).over(same_day).alias("_prev_raw"),
         F.coalesce(F.max(F.when(F.col("_kind") == 0, F.col("_prev"))).over(same_day), zero_money()).alias("_prev"),
         F.coalesce(F.max(F.when(F.col("_kind") == 0, F.col("_prev_rub"))).over(same_day), zero_money()).alias("_prev_rub"),
     ).where(F.col("_kind") == 2)
@@ -136,6 +139,7 @@ def roll_balances(spine: DataFrame, turnover: DataFrame, previous: DataFrame) ->
         "account_rk",
         "char_type",
         *extra,
+        *(_AMOUNTS + ["_prev_raw"] if detail else []),
         known.alias("_known"),
         starts.alias("_start"),
         addend.alias("_add"),
@@ -151,14 +155,20 @@ def roll_balances(spine: DataFrame, turnover: DataFrame, previous: DataFrame) ->
         F.last(F.when(F.col("_start"), F.col("_cum") - F.col("_add")), ignorenulls=True).over(running).alias("_base"),
         F.last(F.when(F.col("_start"), F.col("_cum_rub") - F.col("_add_rub")), ignorenulls=True).over(running).alias("_base_rub"),
     )
-    return based.select(
+    result = based.select(
         "on_date",
         "account_rk",
         "char_type",
         *extra,
+        *(_AMOUNTS + ["_prev_raw"] if detail else []),
         F.when(F.col("_known"), to_money(F.col("_cum") - F.col("_base"))).alias("balance_out"),
         F.when(F.col("_known"), to_money(F.col("_cum_rub") - F.col("_base_rub"))).alias("balance_out_rub"),
     )
+    if not detail:
+        return result
+    yesterday = F.lag("on_date").over(by_day) == F.date_sub("on_date", 1)
+    opening = F.when(yesterday, F.lag("balance_out").over(by_day)).otherwise(F.col("_prev_raw"))
+    return result.select("*", opening.alias("opening")).drop("_prev_raw")
 
 
 def running_balance(
@@ -168,19 +178,23 @@ def running_balance(
     start: dt.date | str,
     end: dt.date | str,
     spine_columns: tuple[str, ...] = (),
+    detail: bool = False,
 ) -> DataFrame:
     """Balance mart rows for every day of [start, end] in one pass.
 
     accounts: the versioned account table; turnover: turnover mart rows (any dates, only
     [start, end] is used); stored: balance mart rows (only start - 1 is used).
     spine_columns: extra version columns to keep, such as char_type or currency_rk.
+    detail: also return `opening` and the day's turnover (see `roll_balances`).
     """
     start, end = as_date(start), as_date(end)
     spine = account_days(accounts, start, end).select("on_date", "account_rk", "char_type", *[c for c in spine_columns if c != "char_type"])
     boundary = stored.where(F.col("on_date") == F.lit(start - dt.timedelta(days=1)))
     days = turnover.where(F.col("on_date").between(F.lit(start), F.lit(end)))
-    rolled = roll_balances(spine, days, boundary)
+    rolled = roll_balances(spine, days, boundary, detail)
     keep = ["on_date", "account_rk", "balance_out", "balance_out_rub", *spine_columns]
+    if detail:
+        keep += ["opening", *_AMOUNTS]
     return rolled.select(*keep)
 
 

@@ -77,9 +77,13 @@ def seeded_rows(ledger: Ledger, seed=SEED_DATE) -> DataFrame:
     return opening_rows(ledger.snapshot, ledger.rates, seed)
 
 
-def period_balances(ledger: Ledger, start=PERIOD_START, end=PERIOD_END, spine_columns: tuple[str, ...] = ()) -> DataFrame:
+def period_balances(
+    ledger: Ledger, start=PERIOD_START, end=PERIOD_END, spine_columns: tuple[str, ...] = (), detail: bool = False
+) -> DataFrame:
     """Running balances of [start, end] from the seed, without writing."""
-    return roll(ledger.accounts, period_turnover_rows(ledger, start, end), seeded_rows(ledger), start, end, spine_columns)
+    return roll(
+        ledger.accounts, period_turnover_rows(ledger, start, end), seeded_rows(ledger), start, end, spine_columns, detail
+    )
 
 
 def running_balance(
