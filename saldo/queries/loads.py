@@ -5,10 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from saldo.functions.calendar import calendar
 from saldo.functions.types import BALANCE_MART, TURNOVER_MART, as_date
 from saldo.operators.balance import opening_balance as opening_rows
 from saldo.operators.balance import running_balance as roll
+from saldo.operators.balance import step_inputs as inputs_of_day
 from saldo.operators.turnover import account_turnover
 from saldo.plans.loads import Warehouse, backfill, load_balance, load_turnover, seed_balance
 from saldo.plans.workspace import new_workspace
@@ -91,3 +94,101 @@ def running_balance(
 ) -> DataFrame:
     """All daily balances of [start, end] in one pass from the seeded balances."""
     return period_balances(Ledger(spark, root), start, end)
+
+
+def mart_rows(ledger: Ledger, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
+    """The balance mart after seeding and loading [start, end], computed without writing:
+    seed rows of dates outside the range plus the period's rolled rows."""
+    start, end = as_date(start), as_date(end)
+    seed = seeded_rows(ledger).where(~F.col("on_date").between(F.lit(start), F.lit(end)))
+    return seed.unionByName(period_balances(ledger, start, end))
+
+
+def balance_listing(spark: SparkSession, root: str, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
+    """The whole balance mart after seeding and the period load, by date, then account."""
+    return mart_rows(Ledger(spark, root), start, end).orderBy("on_date", "account_rk")
+
+
+def account_history(spark: SparkSession, root: str, account_rk: int = 101) -> DataFrame:
+    """One account's stored balances by date. The filter on the window's partition key is
+    pushed below the balance windows, so only that account's rows are rolled."""
+    rows = mart_rows(Ledger(spark, root)).where(F.col("account_rk") == F.lit(account_rk))
+    return rows.orderBy("on_date")
+
+
+def balance_asof(spark: SparkSession, root: str, day: dt.date | str = dt.date(2018, 2, 20)) -> DataFrame:
+    """Each account's latest stored balance on or before day, NULL values included."""
+    rows = mart_rows(Ledger(spark, root)).where(F.col("on_date") <= F.lit(as_date(day)))
+    latest = rows.groupBy("account_rk").agg(
+        F.max_by(F.struct("on_date", "balance_out", "balance_out_rub"), "on_date").alias("r")
+    )
+    return latest.select(
+        "account_rk",
+        F.col("r.on_date").alias("of_date"),
+        F.col("r.balance_out").alias("balance_out"),
+        F.col("r.balance_out_rub").alias("balance_out_rub"),
+    )
+
+
+def balance_step_inputs(spark: SparkSession, root: str, day: dt.date | str = dt.date(2018, 1, 2)) -> DataFrame:
+    """The joined inputs of one balance day: valid accounts, yesterday's stored balance and
+    the day's turnover."""
+    day = as_date(day)
+    ledger = Ledger(spark, root)
+    before = day - dt.timedelta(days=1)
+    stored = mart_rows(ledger, PERIOD_START, before) if before >= PERIOD_START else seeded_rows(ledger)
+    return inputs_of_day(ledger.accounts, period_turnover_rows(ledger, day, day), stored, day)
+
+
+def rows_loaded(spark: SparkSession, root: str, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
+    """Rows a period load writes into each mart per date, 0 for dates with none."""
+    ledger = Ledger(spark, root)
+    counts = (
+        period_turnover_rows(ledger, start, end).select(F.lit(TURNOVER_MART).alias("mart"), "on_date")
+        .unionByName(period_balances(ledger, start, end).select(F.lit(BALANCE_MART).alias("mart"), "on_date"))
+        .groupBy("mart", "on_date")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    grid = calendar(spark, start, end).select(
+        F.explode(F.array(F.lit(TURNOVER_MART), F.lit(BALANCE_MART))).alias("mart"), "on_date"
+    )
+    return grid.join(counts, ["mart", "on_date"], "left").select(
+        "mart", "on_date", F.coalesce("n", F.lit(0)).cast("bigint").alias("rows_loaded")
+    )
+
+
+PERIOD_TURNOVER_SQL = """
+WITH legs AS (
+  SELECT oper_date AS on_date, credit_account_rk AS account_rk, credit_amount AS c, CAST(NULL AS DECIMAL(23,8)) AS d FROM ft_posting_f
+  UNION ALL
+  SELECT oper_date, debet_account_rk, NULL, debet_amount FROM ft_posting_f
+), totals AS (
+  SELECT on_date, account_rk, CAST(coalesce(sum(c), 0) AS DECIMAL(23,8)) AS credit_amount,
+         CAST(coalesce(sum(d), 0) AS DECIMAL(23,8)) AS debet_amount
+  FROM legs WHERE account_rk IS NOT NULL AND on_date BETWEEN DATE '2018-01-01' AND DATE '2018-03-31'
+  GROUP BY ALL HAVING coalesce(sum(c), 0) <> 0 OR coalesce(sum(d), 0) <> 0
+), cur AS (
+  SELECT t.*, (SELECT a.currency_rk FROM md_account_d a WHERE a.account_rk = t.account_rk
+      AND t.on_date BETWEEN a.data_actual_date AND coalesce(a.data_actual_end_date, DATE '9999-12-31')) AS currency_rk
+  FROM totals t
+), priced AS (
+  SELECT c.*, CAST(coalesce((SELECT max(r.reduced_course) FROM md_exchange_rate_d r
+      WHERE r.currency_rk = c.currency_rk AND r.data_actual_date = (
+        SELECT max(r2.data_actual_date) FROM md_exchange_rate_d r2
+        WHERE r2.currency_rk = c.currency_rk AND r2.data_actual_date <= c.on_date)), 1) AS DECIMAL(14,8)) AS rate
+  FROM cur c
+)
+SELECT on_date, account_rk, credit_amount, CAST(credit_amount * rate AS DECIMAL(23,8)) AS credit_amount_rub,
+       debet_amount, CAST(debet_amount * rate AS DECIMAL(23,8)) AS debet_amount_rub
+FROM priced
+"""
+
+# The same statement restricted to one business date.
+DAILY_TURNOVER_SQL = PERIOD_TURNOVER_SQL.replace("DATE '2018-01-01' AND DATE '2018-03-31'", "DATE '2018-01-31' AND DATE '2018-01-31'")
+
+OPENING_BALANCE_SQL = """
+SELECT b.on_date, b.account_rk, b.balance_out, CAST(b.balance_out * coalesce(r.reduced_course, 1) AS DECIMAL(23,8)) AS balance_out_rub
+FROM ft_balance_f b
+LEFT JOIN md_exchange_rate_d r ON r.currency_rk = b.currency_rk
+  AND DATE '2017-12-31' BETWEEN r.data_actual_date AND r.data_actual_end_date
+"""
