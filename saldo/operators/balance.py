@@ -109,6 +109,9 @@ def roll_balances(spine: DataFrame, turnover: DataFrame, previous: DataFrame, de
         )
     )
 
+    # One shuffle by account serves both windows: hash partitioning on account_rk also
+    # clusters every (account_rk, on_date) group.
+    rows = rows.repartition("account_rk")
     same_day = Window.partitionBy("account_rk", "on_date")
     folded = rows.select(
         "account_rk",
