@@ -16,6 +16,7 @@ from saldo.operators.rates import daily_rates
 from saldo.operators.turnover import account_turnover, posting_legs
 from saldo.operators.versions import account_days
 from saldo.plans.workspace import new_workspace
+from saldo.queries.loads import PERIOD_TURNOVER_SQL
 from saldo.queries.period import PERIOD_END, PERIOD_START, SEED_DATE
 from saldo.sources.schemas import columns, POSTINGS
 from saldo.sources.tables import Ledger
@@ -41,13 +42,17 @@ def unknown_accounts(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     return named.join(accounts.select("account_rk"), "account_rk", "left_anti")
 
 
-def flag_postings(postings: DataFrame, accounts: DataFrame, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
+def flag_postings(
+    postings: DataFrame, accounts: DataFrame, start=PERIOD_START, end=PERIOD_END, unknown: DataFrame | None = None
+) -> DataFrame:
     """Every posting with its array of reasons (empty when it can be booked in full).
 
     Unknown accounts are found on the distinct named accounts, so the raw postings only
-    meet a set of account keys, broadcast when it is small.
+    meet a set of account keys, broadcast when it is small. `unknown` may be passed in
+    when it was computed already.
     """
-    unknown = broadcast_if_small(unknown_accounts(postings, accounts).select("account_rk"), 5_000_000)
+    unknown = unknown_accounts(postings, accounts) if unknown is None else unknown
+    unknown = broadcast_if_small(unknown.select("account_rk"), 5_000_000)
     uc = unknown.select(F.col("account_rk").alias("_uc"))
     ud = unknown.select(F.col("account_rk").alias("_ud"))
     joined = postings.join(uc, postings["credit_account_rk"] == uc["_uc"], "left").join(
@@ -69,10 +74,14 @@ def flag_postings(postings: DataFrame, accounts: DataFrame, start=PERIOD_START,
 def quarantine_postings(postings: DataFrame, accounts: DataFrame, out_root: str, start=PERIOD_START, end=PERIOD_END) -> dict:
     """Write bookable postings to `clean_postings` and the rest, with reasons, to
     `quarantined_postings` under out_root; return the number of rows per reason."""
-    flagged = flag_postings(postings, accounts, start, end).checkpoint(eager=True)
+    # Only the small set of unknown accounts is staged; the two outputs are then two
+    # map-only passes over the postings instead of a staged copy of the whole table.
+    unknown = unknown_accounts(postings, accounts).checkpoint(eager=True)
+    flagged = flag_postings(postings, accounts, start, end, unknown)
     flagged.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(f"{out_root}/clean_postings")
     flagged.where(F.size("reasons") > 0).write.mode("overwrite").parquet(f"{out_root}/quarantined_postings")
-    counts = flagged.select(F.explode("reasons").alias("reason")).groupBy("reason").count().collect()
+    quarantined = flagged.sparkSession.read.parquet(f"{out_root}/quarantined_postings")
+    counts = quarantined.select(F.explode("reasons").alias("reason")).groupBy("reason").count().collect()
     return {r["reason"]: r["count"] for r in counts}
 
 
@@ -416,3 +425,30 @@ FROM md_account_d a
 WHERE DATE '2017-12-31' BETWEEN a.data_actual_date AND a.data_actual_end_date
   AND NOT EXISTS (SELECT 1 FROM ft_balance_f b WHERE b.account_rk = a.account_rk AND b.on_date = DATE '2017-12-31')
 """
+
+
+ORPHAN_TURNOVER_SQL = """
+WITH t AS ({turnover})
+SELECT on_date, account_rk, credit_amount, debet_amount, credit_amount_rub, debet_amount_rub,
+  CASE WHEN NOT EXISTS (SELECT 1 FROM md_account_d a WHERE a.account_rk = t.account_rk) THEN 'no_version'
+       WHEN EXISTS (SELECT 1 FROM md_account_d a WHERE a.account_rk = t.account_rk
+                    AND a.data_actual_end_date IS NULL AND a.data_actual_date <= t.on_date) THEN 'open_end'
+       ELSE 'not_valid' END AS reason
+FROM t
+WHERE NOT EXISTS (SELECT 1 FROM md_account_d a WHERE a.account_rk = t.account_rk
+                  AND t.on_date BETWEEN a.data_actual_date AND a.data_actual_end_date)
+""".format(turnover=PERIOD_TURNOVER_SQL)
+
+MART_KEY_CHECK_SQL = """
+WITH t AS ({turnover}),
+s AS (
+  SELECT CAST(d AS DATE) AS on_date, a.account_rk
+  FROM md_account_d a, range(DATE '2018-01-01', DATE '2018-04-01', INTERVAL 1 DAY) r(d)
+  WHERE a.data_actual_end_date IS NOT NULL AND CAST(d AS DATE) BETWEEN a.data_actual_date AND a.data_actual_end_date
+)
+SELECT 'dm_account_turnover_f' AS mart, on_date, account_rk, count(*) AS n_rows FROM t GROUP BY ALL
+  HAVING count(*) > 1 OR on_date IS NULL OR account_rk IS NULL
+UNION ALL
+SELECT 'dm_account_balance_f', on_date, account_rk, count(*) FROM s GROUP BY ALL
+  HAVING count(*) > 1 OR on_date IS NULL OR account_rk IS NULL
+""".format(turnover=PERIOD_TURNOVER_SQL)

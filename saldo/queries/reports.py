@@ -20,7 +20,7 @@ from saldo.operators.bounded import broadcast_if_small
 from saldo.operators.rates import rate_grid
 from saldo.operators.skew import lookup_join
 from saldo.operators.turnover import account_turnover, posting_legs, postings_between, with_turnover_rate
-from saldo.queries.loads import period_balances, period_turnover_rows, seeded_rows
+from saldo.queries.loads import PERIOD_TURNOVER_SQL, period_balances, period_turnover_rows, seeded_rows
 from saldo.queries.period import PERIOD_END, PERIOD_START, SEED_DATE
 from saldo.sources.tables import Ledger
 
@@ -416,3 +416,48 @@ def turnover_concentration(spark: SparkSession, root: str, start=PERIOD_START, e
         F.when(F.col("total_volume") != 0, F.col("_top").cast("double") / total).alias("top_share"),
         F.when(F.col("total_volume") != 0, F.col("_sq") / (total * total)).alias("hhi"),
     )
+
+
+def _on_period_turnover(select: str) -> str:
+    """A statement over `t`, the period's turnover rows."""
+    return f"WITH t AS ({PERIOD_TURNOVER_SQL})\n{select.strip()}"
+
+
+MONTHLY_TURNOVER_SQL = _on_period_turnover("""
+SELECT CAST(date_trunc('month', on_date) AS DATE) AS month_start, account_rk, count(*) AS active_days,
+  sum(credit_amount) AS credit_amount, sum(credit_amount_rub) AS credit_amount_rub,
+  sum(debet_amount) AS debet_amount, sum(debet_amount_rub) AS debet_amount_rub
+FROM t GROUP BY ALL
+""")
+
+TOP_ACCOUNTS_BY_TURNOVER_SQL = _on_period_turnover("""
+SELECT on_date, place, account_rk, volume_rub FROM (
+  SELECT on_date, account_rk, credit_amount_rub + debet_amount_rub AS volume_rub,
+    CAST(row_number() OVER (PARTITION BY on_date ORDER BY credit_amount_rub + debet_amount_rub DESC, account_rk) AS INTEGER) AS place
+  FROM t) WHERE place <= 10
+""")
+
+TURNOVER_CONCENTRATION_SQL = _on_period_turnover("""
+, v AS (SELECT on_date, account_rk, abs(credit_amount_rub) + abs(debet_amount_rub) AS volume FROM t),
+s AS (SELECT on_date, count(*) AS n_accounts, sum(volume) AS total_volume FROM v GROUP BY ALL),
+top AS (SELECT on_date, account_rk, volume FROM (
+  SELECT *, row_number() OVER (PARTITION BY on_date ORDER BY volume DESC, account_rk) AS rn FROM v) WHERE rn = 1)
+SELECT s.on_date, s.n_accounts, s.total_volume, top.account_rk AS top_account,
+  CASE WHEN s.total_volume <> 0 THEN CAST(top.volume AS DOUBLE) / CAST(s.total_volume AS DOUBLE) END AS top_share,
+  CASE WHEN s.total_volume <> 0 THEN (SELECT sum(power(CAST(v.volume AS DOUBLE) / CAST(s.total_volume AS DOUBLE), 2))
+                                      FROM v WHERE v.on_date = s.on_date) END AS hhi
+FROM s JOIN top ON top.on_date = s.on_date
+""")
+
+TURNOVER_BY_CURRENCY_SQL = _on_period_turnover("""
+, c AS (
+  SELECT t.*, (SELECT a.currency_rk FROM md_account_d a WHERE a.account_rk = t.account_rk
+      AND t.on_date BETWEEN a.data_actual_date AND coalesce(a.data_actual_end_date, DATE '9999-12-31')) AS currency_rk
+  FROM t)
+SELECT on_date, currency_rk,
+  (SELECT max(upper(trim(regexp_replace(code_iso_char, '^\\s+|\\s+$', '', 'g')))) FROM md_currency_d m
+    WHERE m.currency_rk = c.currency_rk AND c.on_date BETWEEN m.data_actual_date AND m.data_actual_end_date) AS code,
+  count(*) AS n_accounts, sum(credit_amount) AS credit_amount, sum(debet_amount) AS debet_amount,
+  sum(credit_amount_rub) AS credit_amount_rub, sum(debet_amount_rub) AS debet_amount_rub
+FROM c GROUP BY on_date, currency_rk
+""")
