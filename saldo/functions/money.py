@@ -16,13 +16,18 @@ from saldo.functions.types import MONEY, RATE, one_rate
 
 
 def to_money(amount: Column) -> Column:
-    """Round once to 8 places; fail when more than 15 integer digits remain."""
-    return amount.cast(MONEY)
+    """Round once to 8 places; fail when more than 15 integer digits remain.
+
+    Under ANSI mode the cast itself raises; without it the cast yields NULL, which is
+    turned into an error here so that an overflow never passes as a missing value.
+    """
+    money = amount.cast(MONEY)
+    return F.when(amount.isNotNull() & money.isNull(), F.raise_error(F.lit("amount does not fit DECIMAL(23,8)"))).otherwise(money)
 
 
 def to_base(amount: Column, rate: Column) -> Column:
     """amount (MONEY) in roubles at rate, where a missing rate counts as 1."""
-    return (amount.cast(MONEY) * F.coalesce(rate, one_rate())).cast(MONEY)
+    return to_money(to_money(amount) * F.coalesce(rate, one_rate()))
 
 
 def wide_times_rate(amount: Column, rate: Column, result: DataType = DecimalType(38, 8)) -> Column:

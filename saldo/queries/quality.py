@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from saldo.functions.calendar import day_range
 from saldo.functions.types import ASSET, BALANCE_MART, LIABILITY, TURNOVER_MART, as_date
@@ -21,6 +22,9 @@ from saldo.queries.period import PERIOD_END, PERIOD_START, SEED_DATE
 from saldo.sources.schemas import columns, POSTINGS
 from saldo.sources.tables import Ledger
 
+# Postings with their reasons, as the quarantine table stores them.
+FLAGGED = StructType(POSTINGS.fields + [StructField("reasons", ArrayType(StringType(), False), True)])
+
 # Small directories (currencies, ledger chart) are broadcast below this many rows.
 DIRECTORY_ROWS = 100_000
 
@@ -90,8 +94,7 @@ def posting_validation(spark: SparkSession, root: str, start=PERIOD_START, end=P
     ledger = Ledger(spark, root)
     out = new_workspace(spark, "posting-validation")
     quarantine_postings(ledger.postings, ledger.accounts, out, start, end)
-    schema = flag_postings(ledger.postings, ledger.accounts).schema
-    return spark.read.schema(schema).parquet(f"{out}/quarantined_postings")
+    return spark.read.schema(FLAGGED).parquet(f"{out}/quarantined_postings")
 
 
 POSTING_VALIDATION_SQL = """
