@@ -150,15 +150,26 @@ def orphan_turnover(spark: SparkSession, root: str, start=PERIOD_START, end=PERI
 def account_version_overlaps(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of versions of one account whose validity ranges share a day.
 
-    The self-join keeps account_rk as its equality key; each account is compared only with
-    its own versions, which a slowly changing dimension keeps few.
+    A version overlaps another exactly when an earlier version is still open at its start
+    (running maximum of earlier ends) or the next version starts before its end (lead).
+    Both tests are window passes, linear in the versions; only the versions that pass
+    meet in the self-join, so accounts without overlaps cost no pairwise comparison.
     """
+    far = F.lit(dt.date(9999, 12, 31))
     a = Ledger(spark, root).accounts.select(
         "account_rk", "data_actual_date", "data_actual_end_date", F.monotonically_increasing_id().alias("_id")
     )
-    x, y = a.alias("x"), a.alias("y")
-    end_x = F.coalesce(F.col("x.data_actual_end_date"), F.lit(dt.date(9999, 12, 31)))
-    end_y = F.coalesce(F.col("y.data_actual_end_date"), F.lit(dt.date(9999, 12, 31)))
+    order = Window.partitionBy("account_rk").orderBy("data_actual_date", "_id")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    end = F.coalesce(F.col("data_actual_end_date"), far)
+    flagged = a.select(
+        "*",
+        F.max(end).over(before).alias("_open_before"),
+        F.lead("data_actual_date").over(order).alias("_next_start"),
+    ).where((F.col("_open_before") >= F.col("data_actual_date")) | (F.col("_next_start") <= end))
+    x, y = flagged.alias("x"), flagged.alias("y")
+    end_x = F.coalesce(F.col("x.data_actual_end_date"), far)
+    end_y = F.coalesce(F.col("y.data_actual_end_date"), far)
     ordered = (F.col("x.data_actual_date") < F.col("y.data_actual_date")) | (
         (F.col("x.data_actual_date") == F.col("y.data_actual_date")) & (F.col("x._id") < F.col("y._id"))
     )

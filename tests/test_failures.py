@@ -125,3 +125,30 @@ def test_single_day_balance_without_loaded_turnover_counts_it_as_zero(spark, tmp
     load_balance(wh, ledger, D(2018, 1, 1))
     rows = {r.account_rk: r.balance_out for r in wh.marts.read(BALANCE_MART, D(2018, 1, 1), D(2018, 1, 1)).collect()}
     assert rows[1] == Decimal("1000.00000000") and rows[5] is None
+
+
+def test_version_overlaps_match_pairwise_comparison(spark, tmp_root):
+    # Invented versions: a chain with a long version covering two later ones, a touching
+    # pair, an open-ended pair and an account without overlaps.
+    accounts = [
+        (1, golden.A, 643, D(2018, 1, 1), D(2018, 3, 1)),
+        (1, golden.A, 643, D(2018, 1, 10), D(2018, 1, 20)),
+        (1, golden.A, 643, D(2018, 2, 1), D(2018, 2, 5)),
+        (2, golden.P, 643, D(2018, 1, 1), D(2018, 1, 31)),
+        (2, golden.P, 643, D(2018, 1, 31), None),
+        (2, golden.P, 643, D(2018, 3, 1), None),
+        (3, golden.A, 643, D(2018, 1, 1), D(2018, 1, 31)),
+        (3, golden.A, 643, D(2018, 2, 1), None),
+    ]
+    from saldo.queries.quality import account_version_overlaps
+
+    src = write_ledger(spark, f"{tmp_root}/src", accounts=accounts)
+    got = sorted(tuple(r) for r in account_version_overlaps(spark, src).collect())
+    expected = []
+    for i, (k, _, _, s1, e1) in enumerate(accounts):
+        for k2, _, _, s2, e2 in accounts[i + 1:]:
+            far = D(9999, 12, 31)
+            if k == k2 and max(s1, s2) <= min(e1 or far, e2 or far):
+                to = None if e1 is None and e2 is None else min(e1 or far, e2 or far)
+                expected.append((k, min(s1, s2), max(s1, s2), max(s1, s2), to))
+    assert got == sorted(expected)
