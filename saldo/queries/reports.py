@@ -461,3 +461,43 @@ SELECT on_date, currency_rk,
   sum(credit_amount_rub) AS credit_amount_rub, sum(debet_amount_rub) AS debet_amount_rub
 FROM c GROUP BY on_date, currency_rk
 """)
+
+
+def balance_rollforward(spark: SparkSession, root: str, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
+    """Per account, whether the period's closing balance follows from the opening balance
+    and the signed turnover, and how often the chain of days breaks.
+
+    opening_balance: stored balance of the day before start (NULL if none). signed_turnover:
+    the sum, over the account's balance days of known type, of debit minus credit for assets
+    and credit minus debit for liabilities. expected_closing: opening (0 if NULL) plus
+    signed_turnover. closing_balance: the balance on end (NULL if none). n_breaks: balance
+    days after the account's first day of the period whose previous day has no balance (a
+    validity gap or an unknown type), where the roll restarts from zero. difference:
+    closing minus expected; non-zero only where breaks, a missing end row or an
+    unknown-type end day explain it.
+    """
+    end = as_date(end)
+    b = period_balances(Ledger(spark, root), start, end, ("char_type",), detail=True)
+    first_day = F.min("on_date").over(Window.partitionBy("account_rk"))
+    rows = b.select("*", first_day.alias("_first"))
+    signed_day = F.when(F.col("char_type") == ASSET, F.col("debet_amount") - F.col("credit_amount")).when(
+        F.col("char_type") == LIABILITY, F.col("credit_amount") - F.col("debet_amount")
+    )
+    per = rows.groupBy("account_rk").agg(
+        F.max(F.when(F.col("on_date") == F.col("_first"), F.col("opening"))).alias("_opening_first"),
+        F.min("_first").alias("_first"),
+        _sum0(signed_day).alias("signed_turnover"),
+        F.max(F.when(F.col("on_date") == F.lit(end), F.col("balance_out"))).alias("closing_balance"),
+        F.count(F.when((F.col("on_date") > F.col("_first")) & F.col("opening").isNull(), 1)).alias("n_breaks"),
+    )
+    opening = F.when(F.col("_first") == F.lit(as_date(start)), F.col("_opening_first"))
+    expected = F.coalesce(opening, F.lit(0).cast(MONEY)) + F.col("signed_turnover")
+    return per.select(
+        "account_rk",
+        opening.alias("opening_balance"),
+        "signed_turnover",
+        expected.alias("expected_closing"),
+        "closing_balance",
+        (F.col("closing_balance") - expected).alias("difference"),
+        "n_breaks",
+    )

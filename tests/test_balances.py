@@ -152,3 +152,29 @@ def test_currency_position(spark, data_dir, oracle):
         )
         SELECT on_date, currency_rk, assets, liabilities, assets - liabilities,
           CAST((assets - liabilities) * coalesce(rate, 1) AS DECIMAL(38,8)) FROM r""")
+
+
+def test_balance_rollforward(spark, data_dir, oracle):
+    df = reports.balance_rollforward(spark, f"{data_dir}/{FOLDER}")
+    check(df, oracle, """
+        WITH b AS (
+          SELECT b.on_date, b.account_rk, b.balance_out, a.char_type,
+            coalesce(t.debet_amount, 0) AS d, coalesce(t.credit_amount, 0) AS c,
+            p.balance_out AS prev, p.on_date IS NOT NULL AS has_prev
+          FROM bal b
+          JOIN md_account_d a ON a.account_rk = b.account_rk AND b.on_date BETWEEN a.data_actual_date AND a.data_actual_end_date
+          LEFT JOIN bal p ON p.account_rk = b.account_rk AND p.on_date = b.on_date - 1
+          LEFT JOIN turnover t ON t.account_rk = b.account_rk AND t.on_date = b.on_date
+          WHERE b.on_date >= DATE '2018-01-01'
+        ), f AS (SELECT account_rk, min(on_date) AS first_day FROM b GROUP BY ALL),
+        g AS (
+          SELECT b.account_rk,
+            max(CASE WHEN b.on_date = f.first_day AND f.first_day = DATE '2018-01-01' THEN b.prev END) AS opening_balance,
+            coalesce(sum(CASE b.char_type WHEN 'А' THEN b.d - b.c WHEN 'П' THEN b.c - b.d END), 0) AS signed_turnover,
+            max(CASE WHEN b.on_date = DATE '2018-03-31' THEN b.balance_out END) AS closing_balance,
+            count(*) FILTER (WHERE b.on_date > f.first_day AND b.prev IS NULL) AS n_breaks
+          FROM b JOIN f USING (account_rk) GROUP BY ALL
+        )
+        SELECT account_rk, opening_balance, signed_turnover, coalesce(opening_balance, 0) + signed_turnover,
+          closing_balance, closing_balance - (coalesce(opening_balance, 0) + signed_turnover), n_breaks
+        FROM g""")
