@@ -81,12 +81,17 @@ def seeded_rows(ledger: Ledger, seed=SEED_DATE) -> DataFrame:
 
 
 def period_balances(
-    ledger: Ledger, start=PERIOD_START, end=PERIOD_END, spine_columns: tuple[str, ...] = (), detail: bool = False
+    ledger: Ledger,
+    start=PERIOD_START,
+    end=PERIOD_END,
+    spine_columns: tuple[str, ...] = (),
+    detail: bool = False,
+    turnover: DataFrame | None = None,
 ) -> DataFrame:
-    """Running balances of [start, end] from the seed, without writing."""
-    return roll(
-        ledger.accounts, period_turnover_rows(ledger, start, end), seeded_rows(ledger), start, end, spine_columns, detail
-    )
+    """Running balances of [start, end] from the seed, without writing. turnover may be
+    passed in when the caller also uses it, so both uses share one plan."""
+    turnover = period_turnover_rows(ledger, start, end) if turnover is None else turnover
+    return roll(ledger.accounts, turnover, seeded_rows(ledger), start, end, spine_columns, detail)
 
 
 def running_balance(

@@ -33,7 +33,9 @@ def _sum0(c):
 
 
 def _effective_rates(ledger: Ledger, start, end) -> DataFrame:
-    return broadcast_if_small(rate_grid(ledger.rates, start, end).select("currency_rk", "on_date", F.col("effective_rate").alias("rate")))
+    """(currency_rk, on_date, rate): each currency's turnover-rule rate, 1 when it has none."""
+    grid = rate_grid(ledger.rates, start, end)
+    return broadcast_if_small(grid.select("currency_rk", "on_date", F.col("effective_rate").alias("rate")))
 
 
 def trial_frame(ledger: Ledger, start=PERIOD_START, end=PERIOD_END, seed=SEED_DATE) -> DataFrame:
@@ -42,15 +44,15 @@ def trial_frame(ledger: Ledger, start=PERIOD_START, end=PERIOD_END, seed=SEED_DA
     end = as_date(end)
     seed_rows = seeded_rows(ledger).where(F.col("on_date") == F.lit(as_date(seed)))
     turnover = period_turnover_rows(ledger, start, end)
-    balances = period_balances(ledger, start, end)
-    none = F.lit(None).cast(MONEY)
+    balances = period_balances(ledger, start, end, turnover=turnover)
+    amounts = ["debet_amount", "credit_amount", "debet_amount_rub", "credit_amount_rub"]
     tagged = (
-        seed_rows.select("account_rk", F.lit("o").alias("_t"), F.lit(None).cast("date").alias("on_date"),
-                         "balance_out", "balance_out_rub", *[none.alias(c) for c in ("debet_amount", "credit_amount", "debet_amount_rub", "credit_amount_rub")])
-        .unionByName(turnover.select("account_rk", F.lit("t").alias("_t"), "on_date", none.alias("balance_out"), none.alias("balance_out_rub"),
-                                     "debet_amount", "credit_amount", "debet_amount_rub", "credit_amount_rub"))
-        .unionByName(balances.select("account_rk", F.lit("b").alias("_t"), "on_date", "balance_out", "balance_out_rub",
-                                     *[none.alias(c) for c in ("debet_amount", "credit_amount", "debet_amount_rub", "credit_amount_rub")]))
+        seed_rows.select("account_rk", F.lit("o").alias("_t"), "balance_out", "balance_out_rub")
+        .unionByName(turnover.select("account_rk", F.lit("t").alias("_t"), "on_date", *amounts), allowMissingColumns=True)
+        .unionByName(
+            balances.select("account_rk", F.lit("b").alias("_t"), "on_date", "balance_out", "balance_out_rub"),
+            allowMissingColumns=True,
+        )
     )
     is_t, is_o = F.col("_t") == "t", F.col("_t") == "o"
     closing = (F.col("_t") == "b") & (F.col("on_date") == F.lit(end))
