@@ -51,29 +51,50 @@ def sampled_posting_audit(
 Z_LIMIT = 3.5
 # Accounts need this many active days before their pattern is trusted.
 MIN_DAYS = 10
+# A weekday or weekend level is used once the account has this many days of that kind.
+MIN_KIND_DAYS = 6
 # Floor on the MAD, in log units, so near-constant accounts are not flagged for noise.
 MAD_FLOOR = 0.05
 
 
-def anomaly_flags(turnover: DataFrame, z_limit: float = Z_LIMIT, min_days: int = MIN_DAYS) -> DataFrame:
+def _level(x, window):
+    """Median of x over the window."""
+    return F.percentile_approx(x, 0.5, QUANTILE_ACCURACY).over(window)
+
+
+def anomaly_flags(
+    turnover: DataFrame, z_limit: float = Z_LIMIT, min_days: int = MIN_DAYS, min_kind_days: int = MIN_KIND_DAYS
+) -> DataFrame:
     """Account-days whose rouble volume deviates strongly from the account's usual level.
 
-    Per account, the usual level is the median of log(1 + volume) over its active days and
-    the spread its median absolute deviation (MAD); both are robust to the outliers being
-    looked for. A day is flagged when |0.6745 (x - median) / MAD| > z_limit. The windows
-    are partitioned by account and hold one row per active day.
+    The pattern learnt per account is the median of log(1 + volume) over its active days,
+    separately for weekdays and weekends when the account has at least min_kind_days of
+    that kind (business is quieter at weekends), else over all its days; the spread is the
+    median absolute deviation (MAD) around that level. Both are robust to the outliers being
+    looked for. A day is flagged when |0.6745 (x - level) / MAD| > z_limit and the account
+    has at least min_days active days. All windows are partitioned by account, so one
+    shuffle serves them and each holds one row per active day.
     """
     volume = F.abs("credit_amount_rub") + F.abs("debet_amount_rub")
-    x = F.log1p(volume.cast("double"))
+    weekend = F.dayofweek("on_date").isin(1, 7)
     acct = Window.partitionBy("account_rk")
-    rows = turnover.select("on_date", "account_rk", volume.alias("volume_rub"), x.alias("_x"))
+    kind = Window.partitionBy("account_rk", "_weekend")
+    rows = turnover.select(
+        "on_date", "account_rk", volume.alias("volume_rub"), F.log1p(volume.cast("double")).alias("_x"), weekend.alias("_weekend")
+    )
     rows = rows.select(
         "*",
         F.count(F.lit(1)).over(acct).alias("active_days"),
-        F.percentile_approx("_x", 0.5, QUANTILE_ACCURACY).over(acct).alias("_med"),
+        F.count(F.lit(1)).over(kind).alias("_kind_days"),
+        _level(F.col("_x"), acct).alias("_med_all"),
+        _level(F.col("_x"), kind).alias("_med_kind"),
     )
+    by_kind = F.col("_kind_days") >= min_kind_days
+    rows = rows.withColumn("_med", F.when(by_kind, F.col("_med_kind")).otherwise(F.col("_med_all")))
     rows = rows.withColumn("_dev", F.abs(F.col("_x") - F.col("_med")))
-    rows = rows.withColumn("_mad", F.greatest(F.percentile_approx("_dev", 0.5, QUANTILE_ACCURACY).over(acct), F.lit(MAD_FLOOR)))
+    mad_all = F.percentile_approx("_dev", 0.5, QUANTILE_ACCURACY).over(acct)
+    mad_kind = F.percentile_approx("_dev", 0.5, QUANTILE_ACCURACY).over(kind)
+    rows = rows.withColumn("_mad", F.greatest(F.when(by_kind, mad_kind).otherwise(mad_all), F.lit(MAD_FLOOR)))
     z = F.lit(0.6745) * (F.col("_x") - F.col("_med")) / F.col("_mad")
     scored = rows.withColumn("robust_z", z)
     flagged = scored.where((F.col("active_days") >= min_days) & (F.abs("robust_z") > z_limit))

@@ -76,6 +76,24 @@ def test_anomaly_flags_find_planted_outliers(spark):
     assert flagged == {(2, 10, "high"), (4, 20, "low"), (5, 3, "high")}
 
 
+def test_anomaly_flags_learn_quiet_weekends(spark):
+    # Invented turnover: an account busy on weekdays and quiet at weekends, with one
+    # planted weekend spike at weekday level.
+    day0 = dt.date(2018, 1, 1)
+    rows = []
+    for i in range(70):
+        day = day0 + dt.timedelta(days=i)
+        weekend = day.weekday() >= 5
+        v = Decimal(20 + i % 3) if weekend else Decimal(10000 + (i % 5) * 100)
+        if i == 34:
+            v = Decimal(10000)
+        rows.append((day, 9, v, v, v, v))
+    t = spark.createDataFrame(rows, "on_date date, account_rk bigint, credit_amount decimal(23,8), credit_amount_rub decimal(23,8), debet_amount decimal(23,8), debet_amount_rub decimal(23,8)")
+    flagged = [(r.on_date - day0).days for r in anomaly_flags(t).collect()]
+    assert (day0 + dt.timedelta(days=34)).weekday() >= 5
+    assert flagged == [34]
+
+
 def test_anomaly_flags_ignore_short_histories(spark):
     day0 = dt.date(2018, 1, 1)
     rows = [(day0 + dt.timedelta(days=i), 1, Decimal(v), Decimal(v), Decimal(0), Decimal(0)) for i, v in enumerate([1, 1, 1, 100000])]
