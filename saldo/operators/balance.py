@@ -64,13 +64,17 @@ def is_known(char_type: Column) -> Column:
     return F.coalesce((char_type == ASSET) | (char_type == LIABILITY), F.lit(False))
 
 
-def roll_balances(spine: DataFrame, turnover: DataFrame, previous: DataFrame, detail: bool = False) -> DataFrame:
+def roll_balances(
+    spine: DataFrame, turnover: DataFrame, previous: DataFrame, detail: bool = False, spine_by_account: bool = False
+) -> DataFrame:
     """Closing balances for every spine row.
 
     spine: on_date, account_rk, char_type (plus any extra columns to carry).
     turnover: on_date, account_rk and the four turnover columns; missing rows count as 0.
     previous: on_date, account_rk, balance_out, balance_out_rub, stored for the day
       before each account's first spine day; a missing or NULL value counts as 0.
+    spine_by_account: the spine is already hash-partitioned by account_rk (see
+      `account_spine`), so it is not shuffled; only turnover and previous rows are.
     Output: the spine columns, balance_out, balance_out_rub. With detail, also `opening`
     (balance_out of the previous calendar day, NULL when that row is missing or NULL) and
     the day's four turnover columns (0 when absent).
@@ -94,12 +98,18 @@ def roll_balances(spine: DataFrame, turnover: DataFrame, previous: DataFrame, de
     no_prev = (null_money, null_money)
     spine_types = dict(spine.dtypes)
     no_extra = [F.lit(None).cast(spine_types[c]) for c in extra]
+    # Every part is hash-partitioned by account_rk, and a union of parts partitioned alike
+    # keeps that partitioning, so all windows below run without a further shuffle: hash
+    # partitioning on account_rk also clusters every (account_rk, on_date) group.
+    spine = spine if spine_by_account else spine.repartition("account_rk")
     rows = (
         part(spine, 2, F.col("char_type"), no_amounts, no_prev, [F.col(c) for c in extra])
-        .unionByName(part(turnover, 1, F.lit(None).cast("string"), [F.col(c) for c in _AMOUNTS], no_prev, no_extra))
+        .unionByName(
+            part(turnover.repartition("account_rk"), 1, F.lit(None).cast("string"), [F.col(c) for c in _AMOUNTS], no_prev, no_extra)
+        )
         .unionByName(
             part(
-                previous.withColumn("on_date", F.date_add("on_date", 1)),
+                previous.repartition("account_rk").withColumn("on_date", F.date_add("on_date", 1)),
                 0,
                 F.lit(None).cast("string"),
                 no_amounts,
@@ -108,10 +118,6 @@ def roll_balances(spine: DataFrame, turnover: DataFrame, previous: DataFrame, de
             )
         )
     )
-
-    # One shuffle by account serves both windows: hash partitioning on account_rk also
-    # clusters every (account_rk, on_date) group.
-    rows = rows.repartition("account_rk")
     same_day = Window.partitionBy("account_rk", "on_date")
     folded = rows.select(
         "account_rk",
@@ -174,6 +180,15 @@ def roll_balances(spine: DataFrame, turnover: DataFrame, previous: DataFrame, de
     return result.select("*", opening.alias("opening")).drop("_prev_raw")
 
 
+def account_spine(accounts: DataFrame, start: dt.date | str, end: dt.date | str) -> DataFrame:
+    """The account-day spine of [start, end], hash-partitioned by account_rk.
+
+    The versions (one row each) are shuffled by account and only then expanded to days,
+    so the spine, the largest input of the roll, never crosses the network.
+    """
+    return account_days(accounts.repartition("account_rk"), start, end)
+
+
 def running_balance(
     accounts: DataFrame,
     turnover: DataFrame,
@@ -191,10 +206,12 @@ def running_balance(
     detail: also return `opening` and the day's turnover (see `roll_balances`).
     """
     start, end = as_date(start), as_date(end)
-    spine = account_days(accounts, start, end).select("on_date", "account_rk", "char_type", *[c for c in spine_columns if c != "char_type"])
+    spine = account_spine(accounts, start, end).select(
+        "on_date", "account_rk", "char_type", *[c for c in spine_columns if c != "char_type"]
+    )
     boundary = stored.where(F.col("on_date") == F.lit(start - dt.timedelta(days=1)))
     days = turnover.where(F.col("on_date").between(F.lit(start), F.lit(end)))
-    rolled = roll_balances(spine, days, boundary, detail)
+    rolled = roll_balances(spine, days, boundary, detail, spine_by_account=True)
     keep = ["on_date", "account_rk", "balance_out", "balance_out_rub", *spine_columns]
     if detail:
         keep += ["opening", *_AMOUNTS]

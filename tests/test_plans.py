@@ -63,3 +63,19 @@ def test_account_history_filters_below_the_balance_windows(spark, data_dir):
     text = plan(account_history(spark, f"{data_dir}/sf0.001"), "extended")
     physical = text.split("== Physical Plan ==")[1]
     assert "EqualTo(account_rk,101)" in physical
+
+
+def test_balance_roll_shuffles_versions_not_the_spine(spark, data_dir):
+    import re
+
+    from saldo.queries.loads import running_balance
+
+    text = plan(running_balance(spark, f"{data_dir}/sf0.001"))
+    by_account = re.findall(r"hashpartitioning\(account_rk#\d+L, \d+\), (\w+)", text)
+    # Versions, turnover and boundary balances are each hashed by account once; the
+    # windows need no further shuffle, and the day spine is generated after the shuffle.
+    assert by_account == ["REPARTITION_BY_COL"] * 3
+    lines = text.splitlines()
+    union = next(i for i, line in enumerate(lines) if "Union" in line)
+    first_child = lines[union + 1 : union + 4]
+    assert any("Generate" in line for line in first_child)
