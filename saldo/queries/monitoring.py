@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from saldo.functions.calendar import month_start
 from saldo.operators.turnover import posting_legs, postings_between
 from saldo.queries.loads import period_turnover_rows
 from saldo.queries.period import PERIOD_END, PERIOD_START
@@ -17,15 +18,30 @@ SKETCH_LG_K = 14
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_active_accounts(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate distinct accounts moved per business date, from mergeable HLL sketches.
+def daily_account_sketches(postings: DataFrame) -> DataFrame:
+    """(on_date, sketch): an HLL sketch of the accounts named on either leg each day.
 
-    The per-day sketches could be stored and unioned to count over any longer span
-    without rescanning postings.
+    Sketches are small, mergeable summaries: stored once per day, they answer distinct
+    counts over any span by union, without rescanning postings.
     """
-    legs = posting_legs(Ledger(spark, root).postings)
-    sketch = F.hll_sketch_agg(F.col("account_rk"), SKETCH_LG_K)
-    return legs.groupBy("on_date").agg(F.hll_sketch_estimate(sketch).cast("bigint").alias("approx_accounts"))
+    legs = posting_legs(postings)
+    return legs.groupBy("on_date").agg(F.hll_sketch_agg(F.col("account_rk"), SKETCH_LG_K).alias("sketch"))
+
+
+def approx_active_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct accounts moved per business date, from daily HLL sketches."""
+    sketches = daily_account_sketches(Ledger(spark, root).postings)
+    return sketches.select("on_date", F.hll_sketch_estimate("sketch").cast("bigint").alias("approx_accounts"))
+
+
+def approx_monthly_active_accounts(spark: SparkSession, root: str, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
+    """Approximate distinct accounts moved per calendar month, by merging the daily sketches
+    of the month (an account active on many days counts once)."""
+    sketches = daily_account_sketches(postings_between(Ledger(spark, root).postings, start, end))
+    merged = sketches.groupBy(month_start(F.col("on_date")).alias("month_start")).agg(
+        F.hll_union_agg("sketch").alias("sketch")
+    )
+    return merged.select("month_start", F.hll_sketch_estimate("sketch").cast("bigint").alias("approx_accounts"))
 
 
 def approx_amount_quantiles(spark: SparkSession, root: str, start=PERIOD_START, end=PERIOD_END) -> DataFrame:

@@ -99,3 +99,16 @@ def test_anomaly_flags_ignore_short_histories(spark):
     rows = [(day0 + dt.timedelta(days=i), 1, Decimal(v), Decimal(v), Decimal(0), Decimal(0)) for i, v in enumerate([1, 1, 1, 100000])]
     t = spark.createDataFrame(rows, "on_date date, account_rk bigint, credit_amount decimal(23,8), credit_amount_rub decimal(23,8), debet_amount decimal(23,8), debet_amount_rub decimal(23,8)")
     assert anomaly_flags(t).where(F.col("account_rk") == 1).count() == 0
+
+
+def test_monthly_active_accounts_from_merged_sketches(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    exact = dict(duckdb.sql(f"""
+        SELECT CAST(date_trunc('month', oper_date) AS DATE), count(DISTINCT a) FROM (
+          SELECT oper_date, credit_account_rk AS a FROM '{root}/ft_posting_f.parquet'
+          UNION ALL SELECT oper_date, debet_account_rk FROM '{root}/ft_posting_f.parquet')
+        WHERE oper_date BETWEEN DATE '2018-01-01' AND DATE '2018-03-31' GROUP BY ALL""").fetchall())
+    got = {r.month_start: r.approx_accounts for r in monitoring.approx_monthly_active_accounts(spark, root).collect()}
+    assert set(got) == set(exact)
+    for m, n in exact.items():
+        assert abs(got[m] - n) <= 0.05 * n
