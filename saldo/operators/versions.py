@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldo.functions.calendar import day_range
@@ -57,3 +57,23 @@ def with_version(
     )
     joined = facts.join(v, cond, how)
     return joined.select(*facts.columns, *[F.col(f"_v_{c}").alias(c) for c in columns])
+
+
+def overlapping_versions(accounts: DataFrame) -> DataFrame:
+    """Versions whose validity range shares a day with another version of the account.
+
+    A version overlaps another exactly when an earlier version (by start) is still valid
+    at its start, or the next version starts on or before its end. Both are window passes,
+    linear in the number of versions. A NULL end means no end.
+    """
+    far = F.lit(dt.date(9999, 12, 31))
+    order = Window.partitionBy("account_rk").orderBy("data_actual_date", "_id")
+    end = F.coalesce(F.col("data_actual_end_date"), far)
+    tagged = accounts.withColumn("_id", F.monotonically_increasing_id())
+    marked = tagged.select(
+        "*",
+        F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1)).alias("_open_before"),
+        F.lead("data_actual_date").over(order).alias("_next_start"),
+    )
+    hit = (F.col("_open_before") >= F.col("data_actual_date")) | (F.col("_next_start") <= end)
+    return marked.where(hit).drop("_open_before", "_next_start")

@@ -15,7 +15,7 @@ from saldo.operators.bounded import broadcast_if_small
 from saldo.operators.checks import key_violations
 from saldo.operators.rates import daily_rates
 from saldo.operators.turnover import account_turnover, posting_legs
-from saldo.operators.versions import account_days
+from saldo.operators.versions import account_days, overlapping_versions
 from saldo.plans.workspace import new_workspace
 from saldo.queries.loads import PERIOD_TURNOVER_SQL
 from saldo.queries.period import PERIOD_END, PERIOD_START, SEED_DATE
@@ -150,23 +150,14 @@ def orphan_turnover(spark: SparkSession, root: str, start=PERIOD_START, end=PERI
 def account_version_overlaps(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of versions of one account whose validity ranges share a day.
 
-    A version overlaps another exactly when an earlier version is still open at its start
-    (running maximum of earlier ends) or the next version starts before its end (lead).
-    Both tests are window passes, linear in the versions; only the versions that pass
-    meet in the self-join, so accounts without overlaps cost no pairwise comparison.
+    `overlapping_versions` keeps, in linear window passes, only the versions that overlap
+    something; only those meet in the self-join on account_rk, so accounts without
+    overlaps cost no pairwise comparison.
     """
     far = F.lit(dt.date(9999, 12, 31))
-    a = Ledger(spark, root).accounts.select(
-        "account_rk", "data_actual_date", "data_actual_end_date", F.monotonically_increasing_id().alias("_id")
+    flagged = overlapping_versions(
+        Ledger(spark, root).accounts.select("account_rk", "data_actual_date", "data_actual_end_date")
     )
-    order = Window.partitionBy("account_rk").orderBy("data_actual_date", "_id")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    end = F.coalesce(F.col("data_actual_end_date"), far)
-    flagged = a.select(
-        "*",
-        F.max(end).over(before).alias("_open_before"),
-        F.lead("data_actual_date").over(order).alias("_next_start"),
-    ).where((F.col("_open_before") >= F.col("data_actual_date")) | (F.col("_next_start") <= end))
     x, y = flagged.alias("x"), flagged.alias("y")
     end_x = F.coalesce(F.col("x.data_actual_end_date"), far)
     end_y = F.coalesce(F.col("y.data_actual_end_date"), far)
@@ -391,7 +382,11 @@ def mart_key_check(spark: SparkSession, root: str, start=PERIOD_START, end=PERIO
     ledger = Ledger(spark, root)
     keys = ["on_date", "account_rk"]
     turnover = key_violations(account_turnover(ledger.postings, ledger.accounts, ledger.rates, start, end), keys)
-    balance = key_violations(account_days(ledger.accounts, start, end), keys)
+    # Only overlapping versions (or a NULL account) can repeat or blank a spine key, so only
+    # those are expanded to days instead of grouping the whole account-day spine.
+    closed = ledger.accounts.where(F.col("data_actual_end_date").isNotNull())
+    suspects = overlapping_versions(closed).drop("_id").unionByName(closed.where(F.col("account_rk").isNull()))
+    balance = key_violations(account_days(suspects, start, end), keys)
     return turnover.select(F.lit(TURNOVER_MART).alias("mart"), *keys, "n_rows").unionByName(
         balance.select(F.lit(BALANCE_MART).alias("mart"), *keys, "n_rows")
     )

@@ -152,3 +152,15 @@ def test_version_overlaps_match_pairwise_comparison(spark, tmp_root):
                 to = None if e1 is None and e2 is None else min(e1 or far, e2 or far)
                 expected.append((k, min(s1, s2), max(s1, s2), max(s1, s2), to))
     assert got == sorted(expected)
+
+
+def test_mart_key_check_finds_days_covered_twice(spark, tmp_root):
+    from saldo.queries.quality import mart_key_check
+
+    accounts = golden.ACCOUNTS + [(1, golden.A, 643, D(2018, 3, 30), D(2018, 4, 30)), (2, golden.P, 840, D(2018, 2, 1), None)]
+    src = write_ledger(spark, f"{tmp_root}/src", accounts=accounts)
+    rows = sorted((r.mart, r.on_date, r.account_rk, r.n_rows) for r in mart_key_check(spark, src).collect())
+    balance = [(BALANCE_MART, D(2018, 3, d), 1, 2) for d in (30, 31)]
+    turnover = [r for r in rows if r[0] == TURNOVER_MART]
+    assert [r for r in rows if r[0] == BALANCE_MART] == balance
+    assert turnover == []
