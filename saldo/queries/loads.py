@@ -197,3 +197,63 @@ FROM ft_balance_f b
 LEFT JOIN md_exchange_rate_d r ON r.currency_rk = b.currency_rk
   AND DATE '2017-12-31' BETWEEN r.data_actual_date AND r.data_actual_end_date
 """
+
+
+# The period's balances: previous day plus signed turnover, restarting after a missing day
+# or a day of unknown type; the first day continues from the seed.
+RUNNING_BALANCE_SQL = """
+WITH t AS ({turnover}),
+seed AS ({opening}),
+spine AS (
+  SELECT CAST(d AS DATE) AS on_date, a.account_rk, a.char_type
+  FROM md_account_d a, range(DATE '2018-01-01', DATE '2018-04-01', INTERVAL 1 DAY) r(d)
+  WHERE a.data_actual_end_date IS NOT NULL AND CAST(d AS DATE) BETWEEN a.data_actual_date AND a.data_actual_end_date
+),
+x AS (
+  SELECT s.on_date, s.account_rk, s.char_type, coalesce(s.char_type IN ('А', 'П'), false) AS known,
+    coalesce(t.debet_amount, 0) AS d, coalesce(t.credit_amount, 0) AS c,
+    coalesce(t.debet_amount_rub, 0) AS dr, coalesce(t.credit_amount_rub, 0) AS cr,
+    coalesce(p.balance_out, 0) AS pb, coalesce(p.balance_out_rub, 0) AS pbr
+  FROM spine s
+  LEFT JOIN t ON t.on_date = s.on_date AND t.account_rk = s.account_rk
+  LEFT JOIN seed p ON p.account_rk = s.account_rk AND p.on_date = DATE '2017-12-31' AND s.on_date = DATE '2018-01-01'
+),
+y AS (
+  SELECT *, lag(on_date) OVER w AS pd, lag(known) OVER w AS pk
+  FROM x WINDOW w AS (PARTITION BY account_rk ORDER BY on_date)
+),
+z AS (
+  SELECT *, sum(CASE WHEN pd IS NULL OR pd <> on_date - 1 OR NOT pk THEN 1 ELSE 0 END)
+    OVER (PARTITION BY account_rk ORDER BY on_date ROWS UNBOUNDED PRECEDING) AS run
+  FROM y
+)
+SELECT on_date, account_rk,
+  CASE WHEN known THEN CAST(sum(CASE char_type WHEN 'А' THEN d - c ELSE c - d END + pb)
+    OVER (PARTITION BY account_rk, run ORDER BY on_date ROWS UNBOUNDED PRECEDING) AS DECIMAL(23,8)) END AS balance_out,
+  CASE WHEN known THEN CAST(sum(CASE char_type WHEN 'А' THEN dr - cr ELSE cr - dr END + pbr)
+    OVER (PARTITION BY account_rk, run ORDER BY on_date ROWS UNBOUNDED PRECEDING) AS DECIMAL(23,8)) END AS balance_out_rub
+FROM z
+""".format(turnover=PERIOD_TURNOVER_SQL, opening=OPENING_BALANCE_SQL)
+
+# A period load leaves exactly the running balances in the balance mart.
+PERIOD_BACKFILL_SQL = RUNNING_BALANCE_SQL
+
+DAILY_BALANCE_SQL = f"SELECT * FROM ({RUNNING_BALANCE_SQL}) WHERE on_date = DATE '2018-01-01'"
+
+# The whole mart: seed rows outside the period plus the period's balances.
+_MART_SQL = f"""
+SELECT * FROM ({OPENING_BALANCE_SQL}) WHERE on_date NOT BETWEEN DATE '2018-01-01' AND DATE '2018-03-31'
+UNION ALL
+SELECT * FROM ({RUNNING_BALANCE_SQL})
+"""
+
+BALANCE_LISTING_SQL = f"SELECT * FROM ({_MART_SQL}) ORDER BY on_date, account_rk"
+
+ACCOUNT_HISTORY_SQL = f"SELECT * FROM ({_MART_SQL}) WHERE account_rk = 101 ORDER BY on_date"
+
+BALANCE_ASOF_SQL = f"""
+SELECT account_rk, on_date AS of_date, balance_out, balance_out_rub FROM (
+  SELECT *, row_number() OVER (PARTITION BY account_rk ORDER BY on_date DESC) AS rn
+  FROM ({_MART_SQL}) WHERE on_date <= DATE '2018-02-20'
+) WHERE rn = 1
+"""

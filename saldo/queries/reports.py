@@ -20,7 +20,7 @@ from saldo.operators.bounded import broadcast_if_small
 from saldo.operators.rates import rate_grid
 from saldo.operators.skew import lookup_join
 from saldo.operators.turnover import account_turnover, posting_legs, postings_between, with_turnover_rate
-from saldo.queries.loads import PERIOD_TURNOVER_SQL, period_balances, period_turnover_rows, seeded_rows
+from saldo.queries.loads import PERIOD_TURNOVER_SQL, RUNNING_BALANCE_SQL, period_balances, period_turnover_rows, seeded_rows
 from saldo.queries.period import PERIOD_END, PERIOD_START, SEED_DATE
 from saldo.sources.tables import Ledger
 
@@ -503,3 +503,44 @@ def balance_rollforward(spark: SparkSession, root: str, start=PERIOD_START, end=
         (F.col("closing_balance") - expected).alias("difference"),
         "n_breaks",
     )
+
+
+def _on_balances(select: str) -> str:
+    """A statement over `b`, the period's balances, and `v`, the version behind each row."""
+    from_balances = f"""
+WITH b AS ({RUNNING_BALANCE_SQL}),
+v AS (
+  SELECT b.*, a.char_type, a.currency_rk FROM b JOIN md_account_d a ON a.account_rk = b.account_rk
+    AND a.data_actual_end_date IS NOT NULL AND b.on_date BETWEEN a.data_actual_date AND a.data_actual_end_date
+)
+"""
+    return from_balances + select.strip()
+
+
+ACCOUNT_BALANCE_STATS_SQL = _on_balances("""
+SELECT account_rk, count(*) AS n_days, count(*) FILTER (WHERE balance_out IS NULL) AS n_null,
+  min(balance_out) AS min_balance, max(balance_out) AS max_balance,
+  CAST(avg(balance_out) AS DOUBLE) AS avg_balance, stddev_samp(CAST(balance_out AS DOUBLE)) AS stddev_balance
+FROM b GROUP BY ALL
+""")
+
+BALANCE_BY_CURRENCY_SQL = _on_balances("""
+SELECT on_date, currency_rk, count(*) AS n_accounts, count(*) FILTER (WHERE balance_out IS NULL) AS n_null,
+  sum(balance_out) AS balance_out, sum(balance_out_rub) AS balance_out_rub
+FROM v GROUP BY ALL
+""")
+
+DORMANT_ACCOUNTS_SQL = _on_balances(f"""
+, t AS ({PERIOD_TURNOVER_SQL})
+SELECT account_rk, count(*) AS n_days, max(on_date) AS last_date,
+  arg_max(balance_out, on_date) AS last_balance, arg_max(balance_out_rub, on_date) AS last_balance_rub
+FROM b WHERE account_rk NOT IN (SELECT account_rk FROM t) GROUP BY ALL
+""")
+
+RED_BALANCES_SQL = _on_balances("""
+, n AS (SELECT v.*, on_date - CAST(row_number() OVER (PARTITION BY account_rk ORDER BY on_date) AS INTEGER) AS island
+        FROM v WHERE balance_out < 0)
+SELECT on_date, account_rk, char_type, balance_out, balance_out_rub,
+  CAST(row_number() OVER (PARTITION BY account_rk, island ORDER BY on_date) AS INTEGER) AS streak
+FROM n
+""")
