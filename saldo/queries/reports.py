@@ -20,7 +20,7 @@ from saldo.operators.bounded import broadcast_if_small
 from saldo.operators.rates import rate_grid
 from saldo.operators.skew import lookup_join
 from saldo.operators.turnover import account_turnover, posting_legs, postings_between, with_turnover_rate
-from saldo.queries.loads import PERIOD_TURNOVER_SQL, RUNNING_BALANCE_SQL, period_balances, period_turnover_rows, seeded_rows
+from saldo.queries.loads import OPENING_BALANCE_SQL, PERIOD_TURNOVER_SQL, RUNNING_BALANCE_SQL, period_balances, period_turnover_rows, seeded_rows
 from saldo.queries.period import PERIOD_END, PERIOD_START, SEED_DATE
 from saldo.sources.tables import Ledger
 
@@ -544,3 +544,79 @@ SELECT on_date, account_rk, char_type, balance_out, balance_out_rub,
   CAST(row_number() OVER (PARTITION BY account_rk, island ORDER BY on_date) AS INTEGER) AS streak
 FROM n
 """)
+
+_RATE_ON_DAY = """(SELECT max(r.reduced_course) FROM md_exchange_rate_d r WHERE r.currency_rk = {c} AND r.data_actual_date =
+    (SELECT max(r2.data_actual_date) FROM md_exchange_rate_d r2 WHERE r2.currency_rk = {c} AND r2.data_actual_date <= {d}))"""
+
+ACCOUNT_STATEMENT_SQL = _on_balances(f"""
+, t AS ({PERIOD_TURNOVER_SQL}),
+m AS (SELECT on_date, account_rk, balance_out FROM b
+      UNION ALL SELECT on_date, account_rk, balance_out FROM ({OPENING_BALANCE_SQL}) WHERE on_date = DATE '2017-12-31')
+SELECT v.on_date, v.account_rk, v.char_type, p.balance_out AS opening,
+  CAST(coalesce(t.debet_amount, 0) AS DECIMAL(23,8)) AS debet_amount,
+  CAST(coalesce(t.credit_amount, 0) AS DECIMAL(23,8)) AS credit_amount, v.balance_out AS closing
+FROM v LEFT JOIN m p ON p.account_rk = v.account_rk AND p.on_date = v.on_date - 1
+LEFT JOIN t ON t.account_rk = v.account_rk AND t.on_date = v.on_date
+""")
+
+FX_REVALUATION_GAP_SQL = _on_balances(f"""
+, x AS (
+  SELECT v.*, CAST(coalesce({_RATE_ON_DAY.format(c="v.currency_rk", d="v.on_date")}, 1) AS DECIMAL(14,8)) AS rate
+  FROM v WHERE balance_out IS NOT NULL AND balance_out_rub IS NOT NULL AND currency_rk IS DISTINCT FROM 643
+)
+SELECT on_date, account_rk, currency_rk, balance_out, rate, CAST(balance_out * rate AS DECIMAL(23,8)) AS revalued_rub,
+  balance_out_rub, CAST(balance_out * rate AS DECIMAL(23,8)) - balance_out_rub AS gap_rub
+FROM x
+""")
+
+CURRENCY_POSITION_SQL = _on_balances(f"""
+, g AS (
+  SELECT on_date, currency_rk,
+    coalesce(sum(balance_out) FILTER (WHERE char_type = 'А'), 0) AS assets,
+    coalesce(sum(balance_out) FILTER (WHERE char_type = 'П'), 0) AS liabilities
+  FROM v WHERE balance_out IS NOT NULL AND currency_rk IS DISTINCT FROM 643 GROUP BY ALL
+)
+SELECT on_date, currency_rk, assets, liabilities, assets - liabilities AS net_position,
+  CAST((assets - liabilities) * coalesce({_RATE_ON_DAY.format(c="g.currency_rk", d="g.on_date")}, 1) AS DECIMAL(38,8)) AS net_position_rub
+FROM g
+""")
+
+TRIAL_BALANCE_SQL = _on_balances(f"""
+, t AS ({PERIOD_TURNOVER_SQL}),
+o AS (SELECT * FROM ({OPENING_BALANCE_SQL}) WHERE on_date = DATE '2017-12-31'),
+acc AS (SELECT account_rk FROM o UNION SELECT account_rk FROM b UNION SELECT account_rk FROM t)
+SELECT acc.account_rk,
+  (SELECT max(balance_out) FROM o WHERE o.account_rk = acc.account_rk) AS opening_balance,
+  (SELECT coalesce(sum(debet_amount), 0) FROM t WHERE t.account_rk = acc.account_rk) AS debit_turnover,
+  (SELECT coalesce(sum(credit_amount), 0) FROM t WHERE t.account_rk = acc.account_rk) AS credit_turnover,
+  (SELECT coalesce(sum(debet_amount_rub), 0) FROM t WHERE t.account_rk = acc.account_rk) AS debit_turnover_rub,
+  (SELECT coalesce(sum(credit_amount_rub), 0) FROM t WHERE t.account_rk = acc.account_rk) AS credit_turnover_rub,
+  (SELECT max(balance_out) FROM b WHERE b.account_rk = acc.account_rk AND b.on_date = DATE '2018-03-31') AS closing_balance,
+  (SELECT max(balance_out_rub) FROM b WHERE b.account_rk = acc.account_rk AND b.on_date = DATE '2018-03-31') AS closing_balance_rub
+FROM acc
+""")
+
+TYPE_CHANGE_CARRYOVER_SQL = _on_balances(f"""
+, m AS (SELECT on_date, account_rk, balance_out, balance_out_rub FROM b
+        UNION ALL SELECT * FROM ({OPENING_BALANCE_SQL}) WHERE on_date = DATE '2017-12-31')
+SELECT n.account_rk, n.data_actual_date AS change_date, o.char_type AS old_char_type, n.char_type AS new_char_type,
+  o.currency_rk AS old_currency_rk, n.currency_rk AS new_currency_rk,
+  m.balance_out AS carried_balance, m.balance_out_rub AS carried_balance_rub
+FROM md_account_d o JOIN md_account_d n ON n.account_rk = o.account_rk AND n.data_actual_date = o.data_actual_end_date + 1
+LEFT JOIN m ON m.account_rk = n.account_rk AND m.on_date = n.data_actual_date - 1
+WHERE n.data_actual_date BETWEEN DATE '2018-01-01' AND DATE '2018-03-31'
+  AND (o.char_type IS DISTINCT FROM n.char_type OR o.currency_rk IS DISTINCT FROM n.currency_rk)
+""")
+
+CLOSED_WITH_BALANCE_SQL = _on_balances("""
+, c AS (
+  SELECT a.account_rk, a.data_actual_end_date AS closed_on FROM md_account_d a
+  WHERE a.data_actual_end_date BETWEEN DATE '2018-01-01' AND DATE '2018-03-30'
+    AND NOT EXISTS (SELECT 1 FROM md_account_d a2 WHERE a2.account_rk = a.account_rk AND a2.data_actual_date > a.data_actual_date)
+)
+SELECT c.account_rk, c.closed_on, b.balance_out AS last_balance, b.balance_out_rub AS last_balance_rub,
+  (SELECT count(*) FROM ft_posting_f p WHERE p.oper_date > c.closed_on AND p.oper_date <= DATE '2018-03-31'
+     AND (p.credit_account_rk = c.account_rk OR p.debet_account_rk = c.account_rk)) AS n_later
+FROM c JOIN b ON b.account_rk = c.account_rk AND b.on_date = c.closed_on
+WHERE b.balance_out IS NOT NULL AND b.balance_out <> 0
+""")
