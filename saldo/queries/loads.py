@@ -257,3 +257,26 @@ SELECT account_rk, on_date AS of_date, balance_out, balance_out_rub FROM (
   FROM ({_MART_SQL}) WHERE on_date <= DATE '2018-02-20'
 ) WHERE rn = 1
 """
+
+ROWS_LOADED_SQL = f"""
+WITH t AS ({PERIOD_TURNOVER_SQL}), b AS ({RUNNING_BALANCE_SQL}),
+days AS (SELECT CAST(d AS DATE) AS on_date FROM range(DATE '2018-01-01', DATE '2018-04-01', INTERVAL 1 DAY) r(d))
+SELECT 'dm_account_turnover_f' AS mart, on_date, (SELECT count(*) FROM t WHERE t.on_date = days.on_date) AS rows_loaded FROM days
+UNION ALL
+SELECT 'dm_account_balance_f', on_date, (SELECT count(*) FROM b WHERE b.on_date = days.on_date) FROM days
+"""
+
+BALANCE_STEP_INPUTS_SQL = f"""
+WITH t AS ({PERIOD_TURNOVER_SQL}), b AS ({RUNNING_BALANCE_SQL})
+SELECT DATE '2018-01-02' AS on_date, a.account_rk, a.char_type,
+  CAST(coalesce(p.balance_out, 0) AS DECIMAL(23,8)) AS prev_balance_out,
+  CAST(coalesce(p.balance_out_rub, 0) AS DECIMAL(23,8)) AS prev_balance_out_rub,
+  CAST(coalesce(t.credit_amount, 0) AS DECIMAL(23,8)) AS credit_amount,
+  CAST(coalesce(t.credit_amount_rub, 0) AS DECIMAL(23,8)) AS credit_amount_rub,
+  CAST(coalesce(t.debet_amount, 0) AS DECIMAL(23,8)) AS debet_amount,
+  CAST(coalesce(t.debet_amount_rub, 0) AS DECIMAL(23,8)) AS debet_amount_rub
+FROM md_account_d a
+LEFT JOIN b p ON p.account_rk = a.account_rk AND p.on_date = DATE '2018-01-01'
+LEFT JOIN t ON t.account_rk = a.account_rk AND t.on_date = DATE '2018-01-02'
+WHERE DATE '2018-01-02' BETWEEN a.data_actual_date AND a.data_actual_end_date
+"""

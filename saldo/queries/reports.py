@@ -620,3 +620,46 @@ SELECT c.account_rk, c.closed_on, b.balance_out AS last_balance, b.balance_out_r
 FROM c JOIN b ON b.account_rk = c.account_rk AND b.on_date = c.closed_on
 WHERE b.balance_out IS NOT NULL AND b.balance_out <> 0
 """)
+
+IMPLIED_RATE_DEVIATION_SQL = f"""
+WITH p AS (
+  SELECT * FROM ft_posting_f WHERE oper_date BETWEEN DATE '2018-01-01' AND DATE '2018-03-31'
+    AND credit_amount IS NOT NULL AND credit_amount <> 0 AND debet_amount IS NOT NULL AND debet_amount <> 0
+), c AS (
+  SELECT p.*,
+    (SELECT a.currency_rk FROM md_account_d a WHERE a.account_rk = p.credit_account_rk
+       AND p.oper_date BETWEEN a.data_actual_date AND coalesce(a.data_actual_end_date, DATE '9999-12-31')) AS cc,
+    (SELECT a.currency_rk FROM md_account_d a WHERE a.account_rk = p.debet_account_rk
+       AND p.oper_date BETWEEN a.data_actual_date AND coalesce(a.data_actual_end_date, DATE '9999-12-31')) AS dc
+  FROM p
+), r AS (
+  SELECT c.*,
+    CAST(coalesce({_RATE_ON_DAY.format(c="c.cc", d="c.oper_date")}, 1) AS DECIMAL(14,8)) AS cr,
+    CAST(coalesce({_RATE_ON_DAY.format(c="c.dc", d="c.oper_date")}, 1) AS DECIMAL(14,8)) AS dr
+  FROM c WHERE cc IS NOT NULL AND dc IS NOT NULL AND cc <> dc
+)
+SELECT oper_date AS on_date, credit_account_rk, debet_account_rk, cc AS credit_currency_rk, dc AS debet_currency_rk,
+  CAST(credit_amount * cr AS DECIMAL(23,8)) AS credit_rub, CAST(debet_amount * dr AS DECIMAL(23,8)) AS debet_rub,
+  CAST(CAST(debet_amount * dr AS DECIMAL(23,8)) AS DOUBLE) / CAST(CAST(credit_amount * cr AS DECIMAL(23,8)) AS DOUBLE) - 1 AS deviation
+FROM r
+"""
+
+TRIAL_BALANCE_BY_LEDGER_SQL = _on_balances(f"""
+, t AS ({PERIOD_TURNOVER_SQL}),
+o AS (SELECT * FROM ({OPENING_BALANCE_SQL}) WHERE on_date = DATE '2017-12-31'),
+acc AS (SELECT account_rk FROM o UNION SELECT account_rk FROM b UNION SELECT account_rk FROM t),
+tb AS (
+  SELECT acc.account_rk,
+    (SELECT max(balance_out_rub) FROM o WHERE o.account_rk = acc.account_rk) AS opening_rub,
+    (SELECT coalesce(sum(debet_amount_rub), 0) FROM t WHERE t.account_rk = acc.account_rk) AS debit_rub,
+    (SELECT coalesce(sum(credit_amount_rub), 0) FROM t WHERE t.account_rk = acc.account_rk) AS credit_rub,
+    (SELECT max(balance_out_rub) FROM b WHERE b.account_rk = acc.account_rk AND b.on_date = DATE '2018-03-31') AS closing_rub,
+    (SELECT substr(regexp_replace(arg_max(a.account_number, a.data_actual_date), '^\\s+|\\s+$', '', 'g'), 1, 5)
+       FROM md_account_d a WHERE a.account_rk = acc.account_rk) AS ledger_account
+  FROM acc
+)
+SELECT tb.ledger_account, (SELECT l.ledger_account_name FROM md_ledger_account_s l WHERE l.ledger_account = tb.ledger_account) AS ledger_account_name,
+  count(*) AS n_accounts, sum(opening_rub) AS opening_rub, sum(debit_rub) AS debit_rub, sum(credit_rub) AS credit_rub,
+  sum(closing_rub) AS closing_rub
+FROM tb GROUP BY tb.ledger_account
+""")
