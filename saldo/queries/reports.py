@@ -663,3 +663,26 @@ SELECT tb.ledger_account, (SELECT l.ledger_account_name FROM md_ledger_account_s
   sum(closing_rub) AS closing_rub
 FROM tb GROUP BY tb.ledger_account
 """)
+
+BALANCE_ROLLFORWARD_SQL = _on_balances(f"""
+, t AS ({PERIOD_TURNOVER_SQL}),
+m AS (SELECT on_date, account_rk, balance_out FROM b
+      UNION ALL SELECT on_date, account_rk, balance_out FROM ({OPENING_BALANCE_SQL}) WHERE on_date = DATE '2017-12-31'),
+x AS (
+  SELECT v.on_date, v.account_rk, v.char_type, v.balance_out, p.balance_out AS opening,
+    coalesce(t.debet_amount, 0) AS d, coalesce(t.credit_amount, 0) AS c,
+    min(v.on_date) OVER (PARTITION BY v.account_rk) AS first_day
+  FROM v LEFT JOIN m p ON p.account_rk = v.account_rk AND p.on_date = v.on_date - 1
+  LEFT JOIN t ON t.account_rk = v.account_rk AND t.on_date = v.on_date
+), g AS (
+  SELECT account_rk,
+    max(CASE WHEN on_date = first_day AND first_day = DATE '2018-01-01' THEN opening END) AS opening_balance,
+    coalesce(sum(CASE char_type WHEN 'А' THEN d - c WHEN 'П' THEN c - d END), 0) AS signed_turnover,
+    max(CASE WHEN on_date = DATE '2018-03-31' THEN balance_out END) AS closing_balance,
+    count(*) FILTER (WHERE on_date > first_day AND opening IS NULL) AS n_breaks
+  FROM x GROUP BY ALL
+)
+SELECT account_rk, opening_balance, signed_turnover, coalesce(opening_balance, 0) + signed_turnover AS expected_closing,
+  closing_balance, closing_balance - (coalesce(opening_balance, 0) + signed_turnover) AS difference, n_breaks
+FROM g
+""")
