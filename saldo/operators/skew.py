@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldo.operators.bounded import broadcast_if_small
+from saldo.sources.workspace import stage
 
 # Rows per key above which a key is treated as hot.
 HOT_ROWS = 1_000_000
@@ -32,7 +33,11 @@ def lookup_join(
     hot_rows: int = HOT_ROWS,
     how: str = "left",
 ) -> DataFrame:
-    """rows joined to lookup on keys; lookup is unique per key and has count_col."""
+    """rows joined to lookup on keys; lookup is unique per key and has count_col.
+
+    The lookup is staged once: it is both sized (to split the keys) and joined.
+    """
+    lookup = stage(lookup)
     hot = lookup.where(F.col(count_col) > hot_rows).drop(count_col)
     cold = lookup.where(F.col(count_col) <= hot_rows).drop(count_col)
     hot_keys = broadcast_if_small(hot.select(*keys), HOT_KEYS)

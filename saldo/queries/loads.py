@@ -14,7 +14,7 @@ from saldo.operators.balance import running_balance as roll
 from saldo.operators.balance import step_inputs as inputs_of_day
 from saldo.operators.turnover import account_turnover
 from saldo.plans.loads import Warehouse, backfill, load_balance, load_turnover, seed_balance
-from saldo.plans.workspace import new_workspace
+from saldo.sources.workspace import new_workspace
 from saldo.queries.period import PERIOD_END, PERIOD_START, SEED_DATE
 from saldo.sources.tables import Ledger
 

@@ -16,7 +16,7 @@ from saldo.operators.checks import key_violations
 from saldo.operators.rates import daily_rates
 from saldo.operators.turnover import account_turnover, posting_legs
 from saldo.operators.versions import account_days, overlapping_versions
-from saldo.plans.workspace import new_workspace
+from saldo.sources.workspace import new_workspace, stage
 from saldo.queries.loads import PERIOD_TURNOVER_SQL
 from saldo.queries.period import PERIOD_END, PERIOD_START, SEED_DATE
 from saldo.sources.schemas import columns, POSTINGS
@@ -80,7 +80,7 @@ def quarantine_postings(postings: DataFrame, accounts: DataFrame, out_root: str,
     `quarantined_postings` under out_root; return the number of rows per reason."""
     # Only the small set of unknown accounts is staged; the two outputs are then two
     # map-only passes over the postings instead of a staged copy of the whole table.
-    unknown = unknown_accounts(postings, accounts).checkpoint(eager=True)
+    unknown = stage(unknown_accounts(postings, accounts))
     flagged = flag_postings(postings, accounts, start, end, unknown)
     flagged.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(f"{out_root}/clean_postings")
     flagged.where(F.size("reasons") > 0).write.mode("overwrite").parquet(f"{out_root}/quarantined_postings")

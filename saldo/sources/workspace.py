@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,3 +29,10 @@ def shared_folder(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run under the shared folder."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df: DataFrame) -> DataFrame:
+    """Materialise df once as a reliable checkpoint in the shared folder and cut its
+    lineage, so later jobs reuse it and a lost executor does not force recomputation."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
