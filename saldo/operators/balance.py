@@ -119,6 +119,11 @@ def roll_balances(
         )
     )
     same_day = Window.partitionBy("account_rk", "on_date")
+    # A repeated stored balance or turnover row has no single meaning; the roll fails
+    # instead of picking one. Loads never pass such rows: they check keys before writing.
+    repeated = (F.count(F.when(F.col("_kind") == 0, 1)).over(same_day) > 1) | (
+        F.count(F.when(F.col("_kind") == 1, 1)).over(same_day) > 1
+    )
     folded = rows.select(
         "account_rk",
         "on_date",
@@ -127,7 +132,9 @@ def roll_balances(
         *extra,
         *[F.coalesce(F.max(F.when(F.col("_kind") == 1, F.col(c))).over(same_day), zero_money()).alias(c) for c in _AMOUNTS],
         F.max(F.when(F.col("_kind") == 0, F.col("_prev"))).over(same_day).alias("_prev_raw"),
-        F.coalesce(F.max(F.when(F.col("_kind") == 0, F.col("_prev"))).over(same_day), zero_money()).alias("_prev"),
+        F.when(repeated, F.raise_error(F.lit("repeated previous balance or turnover row for one account and day")))
+        .otherwise(F.coalesce(F.max(F.when(F.col("_kind") == 0, F.col("_prev"))).over(same_day), zero_money()))
+        .alias("_prev"),
         F.coalesce(F.max(F.when(F.col("_kind") == 0, F.col("_prev_rub"))).over(same_day), zero_money()).alias("_prev_rub"),
     ).where(F.col("_kind") == 2)
 

@@ -164,3 +164,12 @@ def test_mart_key_check_finds_days_covered_twice(spark, tmp_root):
     turnover = [r for r in rows if r[0] == TURNOVER_MART]
     assert [r for r in rows if r[0] == BALANCE_MART] == balance
     assert turnover == []
+
+
+def test_rolling_from_a_repeated_opening_balance_fails(spark, tmp_root):
+    from saldo.queries.loads import running_balance
+
+    rates = golden.RATES + [(840, "60", D(2017, 12, 31), D(2018, 1, 5))]
+    src = write_ledger(spark, f"{tmp_root}/src", rates=rates)
+    with pytest.raises(Exception, match="repeated previous balance"):
+        running_balance(spark, src, D(2018, 1, 1), D(2018, 1, 3)).collect()
