@@ -77,13 +77,14 @@ def flag_postings(
 
 def quarantine_postings(postings: DataFrame, accounts: DataFrame, out_root: str, start=PERIOD_START, end=PERIOD_END) -> dict:
     """Write bookable postings to `clean_postings` and the rest, with reasons, to
-    `quarantined_postings` under out_root; return the number of rows per reason."""
+    `quarantined_postings` under out_root (both must not exist yet); return the number
+    of rows per reason."""
     # Only the small set of unknown accounts is staged; the two outputs are then two
     # map-only passes over the postings instead of a staged copy of the whole table.
     unknown = stage(unknown_accounts(postings, accounts))
     flagged = flag_postings(postings, accounts, start, end, unknown)
-    flagged.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(f"{out_root}/clean_postings")
-    flagged.where(F.size("reasons") > 0).write.mode("overwrite").parquet(f"{out_root}/quarantined_postings")
+    flagged.where(F.size("reasons") == 0).drop("reasons").write.parquet(f"{out_root}/clean_postings")
+    flagged.where(F.size("reasons") > 0).write.parquet(f"{out_root}/quarantined_postings")
     quarantined = flagged.sparkSession.read.parquet(f"{out_root}/quarantined_postings")
     counts = quarantined.select(F.explode("reasons").alias("reason")).groupBy("reason").count().collect()
     return {r["reason"]: r["count"] for r in counts}
