@@ -174,6 +174,10 @@ def train(docs: DataFrame, folds: int = 4, fold: int = 2, documents: int = DOCUM
     """Trains on at most `documents` documents a language outside the held-out fold, picked
     by a hash of their id. None if no document has both a text and a language."""
     known = docs.select("doc_id", "lang").where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~held_out("doc_id", folds, fold))
+    # Of a common language only documents with small hashes are ranked, thrice as many as needed.
+    sizes = known.groupBy("lang").agg(F.count("*").alias("size"))
+    share = F.expr("pmod(xxhash64(doc_id), 1048576)") * F.col("size") <= 3 * 1048576 * documents
+    known = known.join(sizes, "lang").where(share)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     known = known.withColumn("place", F.row_number().over(order)).where(F.col("place") <= documents).select("doc_id", F.col("lang").alias("label")).distinct()
     rows = docs.select("doc_id", "lang", "text").join(F.broadcast(known), "doc_id").where("lang = label").select("doc_id", "lang", "text")
