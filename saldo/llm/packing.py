@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from saldo.llm.texts import map_texts
-from saldo.llm.words import WordTable, find_words, join_ids, text_buffer
+from saldo.llm.words import WordTable, find_runs, join_ids, text_buffer
 from saldo.sources.workspace import stage
 
 # Padding that a full sequence of any class may have, as a part of its capacity.
@@ -46,15 +46,24 @@ def tokenised_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_file(tokenizer_file)
 
+        special = next(iter(tokenizer.get_added_tokens_decoder().items()), None)
+
         def encode(words: list[bytes]) -> list[bytes]:
-            found = tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-            return [np.array(f.ids, np.int32).tobytes() for f in found]
+            texts = [w.decode() for w in words]
+            if special is None or any(special[1].content in t for t in texts):
+                found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+                return [np.array(f.ids, np.int32).tobytes() for f in found]
+            # One text of many words is faster; a special token keeps them apart.
+            groups = ["".join(t + special[1].content for t in texts[i : i + 2000]) for i in range(0, len(texts), 2000)]
+            ids = np.array([i for f in tokenizer.encode_batch_fast(groups, add_special_tokens=False) for i in f.ids], np.int32)
+            ends, raw = (4 * np.flatnonzero(ids == special[0])).tolist(), ids.tobytes()
+            return [raw[a:b] for a, b in zip([0, *(e + 4 for e in ends[:-1])], ends, strict=True)]
 
         table = WordTable(encode)
 
         def compute(texts: pa.Array) -> list:
             data, offsets = text_buffer(texts)
-            starts, ends, begins = find_words(data, offsets)
+            data, starts, ends, begins = find_runs(data, offsets, b"<|")
             values, number = table.look_up(data, starts, ends)
             ids, at = join_ids(values, number, begins, end_id)
             raw, pieces = memoryview(ids.astype("<u4").tobytes()), []

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from saldo.llm.texts import map_texts
-from saldo.llm.words import WordTable, find_words, text_buffer
+from saldo.llm.words import WordTable, find_runs, text_buffer
 
 
 class PrefixCounter:
@@ -42,6 +42,8 @@ class PrefixCounter:
         tokenizer = Tokenizer.from_file(tokenizer_file)
         self.normalise = tokenizer.normalizer.normalize_str
         self.split = tokenizer.pre_tokenizer.pre_tokenize_str
+        if any(not t["content"].startswith("<|") or t["normalized"] for t in rules["added_tokens"]):
+            raise ValueError("special tokens have to begin with <|")
         special = [re.escape(t["content"]) for t in rules["added_tokens"]]
         self.special = re.compile("|".join(special)) if special else None
         self.fits: dict[tuple[str, str], bool] = {}
@@ -130,10 +132,10 @@ def _per_word(tokenizer_file: str):
     table = WordTable(counter.count_all)
 
     def sums(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Bytes, text offsets, word ends, word numbers of texts, tokens up to each word's end."""
+        """Bytes, text offsets, run ends, run numbers of texts, tokens up to each run's end."""
         data, offsets = text_buffer(texts)
-        starts, ends, begins = find_words(data, offsets)
-        values, number = table.look_up(data, starts, ends)
+        runs, starts, ends, begins = find_runs(data, offsets, b"<|")
+        values, number = table.look_up(runs, starts, ends)
         return data, offsets, ends, begins, np.append(0, np.cumsum(np.array(values, np.int64)[number]))
 
     return counter, sums
@@ -159,7 +161,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
 
 def fit_budget(docs: DataFrame, tokenizer_file: str, budget: int) -> DataFrame:
-    """doc_id and `fitting`: each text's longest prefix of whole words within `budget` tokens."""
+    """doc_id and `fitting`: each text's longest prefix of whole runs (words, or the marks after them) within `budget` tokens."""
 
     def make():
         _, sums = _per_word(tokenizer_file)

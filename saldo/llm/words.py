@@ -153,3 +153,28 @@ class WordTable:
                 if len(words[i]) <= self.longest:
                     self.known[words[i]] = value
         return values, number
+
+
+_LETTER, _MARK = np.zeros(256, bool), np.zeros(256, bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+_MARK[33:127] = ~_LETTER[33:127]
+_MARK[ord("'")] = False
+
+
+def find_runs(data: np.ndarray, offsets: np.ndarray, special: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Parts of words that a lower-casing tokenizer treats alike wherever they stand: the
+    bytes, starts, ends and the run numbers at which texts begin.
+
+    Words fall apart between an ASCII letter and an ASCII digit or mark, but for apostrophes,
+    which may open a contraction. A slice that has the opening of a `special` token in it
+    keeps its words whole and their case as it is.
+    """
+    starts, ends, begins = find_words(data, offsets)
+    if special in data.tobytes():
+        return data, starts, ends, begins
+    letter, mark = _LETTER[data], _MARK[data]
+    between = np.flatnonzero((letter[:-1] & mark[1:]) | (mark[:-1] & letter[1:])) + 1
+    # Where one text ends and the next begins, a word does so already.
+    between = between[~np.isin(between, offsets)]
+    starts, ends = np.sort(np.append(starts, between)), np.sort(np.append(ends, between))
+    return LOWER[data], starts, ends, np.searchsorted(starts, offsets)
