@@ -134,7 +134,7 @@ class WordTable:
     memory is bounded here: words beyond the limits are worked out again when met.
     """
 
-    def __init__(self, compute, most_words: int = 300_000, longest: int = 100):
+    def __init__(self, compute, most_words: int = 500_000, longest: int = 100):
         self.compute, self.most_words, self.longest = compute, most_words, longest
         self.known: dict[bytes, object] = {}
 
