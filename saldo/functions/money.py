@@ -31,7 +31,7 @@ def to_base(amount: Column, rate: Column) -> Column:
 
 
 def wide_times_rate(amount: Column, rate: Column, result: DataType = DecimalType(38, 8)) -> Column:
-    """amount of up to 29 integer digits and scale 8, times a RATE, rounded once to 8 places.
+    """amount of up to 23 integer digits and scale 8, times a RATE, rounded once to 8 places.
 
     A direct product would exceed 38 digits and lose scale, so the amount is split into
     its integer part and its fraction. Both parts carry the amount's sign, so rounding

@@ -15,16 +15,7 @@ from pyspark.sql import functions as F
 RATE_TABLE_ROWS = 1_000_000
 
 
-_checked: dict[tuple[int, int], bool] = {}
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = RATE_TABLE_ROWS) -> DataFrame:
-    """Hint a broadcast when df has at most max_rows rows.
-
-    The answer is remembered per plan (its semantic hash) for the session, so a query that
-    uses the same small table several times counts it once.
-    """
-    key = (df.semanticHash(), max_rows)
-    if key not in _checked:
-        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _checked[key] else df
+    """Hint a broadcast when df has at most max_rows rows now; tables grow, so every plan
+    checks afresh."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

@@ -18,7 +18,6 @@ from saldo.functions.money import to_base, to_money
 from saldo.functions.types import RATE, as_date, one_rate, zero_money
 from saldo.operators.bounded import broadcast_if_small
 from saldo.operators.rates import daily_rates
-from saldo.operators.skew import lookup_join
 from saldo.operators.versions import with_version
 
 
@@ -113,15 +112,16 @@ def priced_legs(postings: DataFrame, accounts: DataFrame, rates: DataFrame, star
 
     Columns: on_date, side, account_rk, amount, currency_rk, rate (1 when absent or NULL),
     amount_rub. The currency and rate are resolved once per account-day and joined back
-    to the legs with `lookup_join`, which keeps hot accounts off a single task.
+    to the legs in one pass; adaptive execution splits the legs of a hot account-day over
+    several tasks, however many such accounts there are.
     """
     legs = posting_legs(postings_between(postings, start, end))
     named = legs.where(F.col("account_rk").isNotNull())
-    days = named.groupBy("on_date", "account_rk").agg(F.count(F.lit(1)).alias("n_rows"))
+    days = named.select("on_date", "account_rk").distinct()
     lookup = with_turnover_rate(days, accounts, rates, start, end).select(
-        "on_date", "account_rk", "n_rows", "currency_rk", "rate"
+        "on_date", "account_rk", "currency_rk", "rate"
     )
-    priced = lookup_join(named, lookup, ["on_date", "account_rk"]).unionByName(
+    priced = named.join(lookup, ["on_date", "account_rk"], "left").unionByName(
         legs.where(F.col("account_rk").isNull()).select(
             "*", F.lit(None).cast("bigint").alias("currency_rk"), F.lit(None).cast(RATE).alias("rate")
         )

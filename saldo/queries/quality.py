@@ -76,9 +76,9 @@ def flag_postings(
 
 
 def quarantine_postings(postings: DataFrame, accounts: DataFrame, out_root: str, start=PERIOD_START, end=PERIOD_END) -> dict:
-    """Write bookable postings to `clean_postings` and the rest, with reasons, to
-    `quarantined_postings` under out_root (both must not exist yet); return the number
-    of rows per reason."""
+    """Write bookable postings to `clean_postings`, the rest, with reasons, to
+    `quarantined_postings`, and the number of rows per reason to `reason_counts` under
+    out_root (none may exist yet); return those numbers."""
     # Only the small set of unknown accounts is staged; the two outputs are then two
     # map-only passes over the postings instead of a staged copy of the whole table.
     unknown = stage(unknown_accounts(postings, accounts))
@@ -86,8 +86,9 @@ def quarantine_postings(postings: DataFrame, accounts: DataFrame, out_root: str,
     flagged.where(F.size("reasons") == 0).drop("reasons").write.parquet(f"{out_root}/clean_postings")
     flagged.where(F.size("reasons") > 0).write.parquet(f"{out_root}/quarantined_postings")
     quarantined = flagged.sparkSession.read.parquet(f"{out_root}/quarantined_postings")
-    counts = quarantined.select(F.explode("reasons").alias("reason")).groupBy("reason").count().collect()
-    return {r["reason"]: r["count"] for r in counts}
+    counts = quarantined.select(F.explode("reasons").alias("reason")).groupBy("reason").count()
+    counts.write.parquet(f"{out_root}/reason_counts")
+    return {r["reason"]: r["count"] for r in flagged.sparkSession.read.parquet(f"{out_root}/reason_counts").collect()}
 
 
 def posting_validation(spark: SparkSession, root: str, start=PERIOD_START, end=PERIOD_END) -> DataFrame:

@@ -18,11 +18,11 @@ from saldo.functions.money import to_base, wide_times_rate
 from saldo.functions.types import ASSET, LIABILITY, MONEY, MONEY_SUM, ROUBLE, as_date
 from saldo.operators.bounded import broadcast_if_small
 from saldo.operators.rates import rate_grid
-from saldo.operators.skew import lookup_join
 from saldo.operators.turnover import account_turnover, posting_legs, postings_between, with_turnover_rate
 from saldo.queries.loads import OPENING_BALANCE_SQL, PERIOD_TURNOVER_SQL, RUNNING_BALANCE_SQL, period_balances, period_turnover_rows, seeded_rows
 from saldo.queries.period import PERIOD_END, PERIOD_START, SEED_DATE
 from saldo.sources.tables import Ledger
+from saldo.sources.workspace import stage
 
 DIRECTORY_ROWS = 100_000
 
@@ -339,25 +339,27 @@ def account_balance_stats(spark: SparkSession, root: str, start=PERIOD_START, en
 
 
 def implied_rate_deviation(spark: SparkSession, root: str, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
-    """Cross-currency postings whose two legs disagree once converted to roubles."""
+    """Cross-currency postings whose two legs disagree once converted to roubles.
+
+    The deviation is NULL where the credit leg is worth nothing once rounded."""
     ledger = Ledger(spark, root)
     p = postings_between(ledger.postings, start, end).where(
         F.col("credit_amount").isNotNull() & (F.col("credit_amount") != 0)
         & F.col("debet_amount").isNotNull() & (F.col("debet_amount") != 0)
         & F.col("credit_account_rk").isNotNull() & F.col("debet_account_rk").isNotNull()
     )
-    legs = posting_legs(p).groupBy("on_date", "account_rk").agg(F.count(F.lit(1)).alias("n_rows"))
-    lookup = with_turnover_rate(legs, ledger.accounts, ledger.rates, start, end).select(
-        "on_date", "account_rk", "n_rows", "currency_rk", "rate"
-    )
+    days = posting_legs(p).select("on_date", "account_rk").distinct()
+    lookup = stage(with_turnover_rate(days, ledger.accounts, ledger.rates, start, end).select(
+        "on_date", "account_rk", "currency_rk", "rate"
+    ))
     base = p.withColumn("on_date", F.col("oper_date"))
 
     def side(df, account, prefix):
         lk = lookup.select(
-            "on_date", F.col("account_rk").alias(account), "n_rows",
+            "on_date", F.col("account_rk").alias(account),
             F.col("currency_rk").alias(f"{prefix}_currency_rk"), F.col("rate").alias(f"_{prefix}_rate"),
         )
-        return lookup_join(df, lk, ["on_date", account])
+        return df.join(lk, ["on_date", account], "left")
 
     both = side(side(base, "credit_account_rk", "credit"), "debet_account_rk", "debet")
     cross = both.where(
@@ -370,7 +372,7 @@ def implied_rate_deviation(spark: SparkSession, root: str, start=PERIOD_START, e
         "on_date", "credit_account_rk", "debet_account_rk", "credit_currency_rk", "debet_currency_rk",
         credit_rub.alias("credit_rub"), debet_rub.alias("debet_rub"),
     )
-    return out.withColumn("deviation", F.col("debet_rub").cast("double") / F.col("credit_rub").cast("double") - 1)
+    return out.withColumn("deviation", F.try_divide(F.col("debet_rub").cast("double"), F.col("credit_rub").cast("double")) - 1)
 
 
 def type_change_carryover(spark: SparkSession, root: str, start=PERIOD_START, end=PERIOD_END) -> DataFrame:

@@ -173,3 +173,16 @@ def test_rolling_from_a_repeated_opening_balance_fails(spark, tmp_root):
     src = write_ledger(spark, f"{tmp_root}/src", rates=rates)
     with pytest.raises(Exception, match="repeated previous balance"):
         running_balance(spark, src, D(2018, 1, 1), D(2018, 1, 3)).collect()
+
+
+def test_two_seed_rates_fail_the_seed_even_if_unused(spark, tmp_root):
+    # An invented currency with two closed rates on the seed date, used by no balance.
+    ledger = Ledger(spark, write_ledger(spark, f"{tmp_root}/src"))
+    day = dt.date(2017, 12, 31)
+    twice = [(999, day, day, Decimal(2), "999"), (999, day - dt.timedelta(days=1), day, Decimal(3), "999")]
+    fields = {"currency_rk": 0, "data_actual_date": 1, "data_actual_end_date": 2, "reduced_course": 3, "code_iso_num": 4}
+    schema = ledger.rates.schema
+    rows = [tuple(r[fields[f.name]] for f in schema.fields) for r in twice]
+    spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{ledger.root}/md_exchange_rate_d.parquet")
+    with pytest.raises(KeyViolation):
+        seed_balance(Warehouse(spark, f"{tmp_root}/wh").ensure(), ledger, day)

@@ -94,11 +94,27 @@ def test_anomaly_flags_learn_quiet_weekends(spark):
     assert flagged == [34]
 
 
-def test_anomaly_flags_ignore_short_histories(spark):
-    day0 = dt.date(2018, 1, 1)
-    rows = [(day0 + dt.timedelta(days=i), 1, Decimal(v), Decimal(v), Decimal(0), Decimal(0)) for i, v in enumerate([1, 1, 1, 100000])]
-    t = spark.createDataFrame(rows, "on_date date, account_rk bigint, credit_amount decimal(23,8), credit_amount_rub decimal(23,8), debet_amount decimal(23,8), debet_amount_rub decimal(23,8)")
-    assert anomaly_flags(t).where(F.col("account_rk") == 1).count() == 0
+def test_anomaly_flags_judge_short_histories(spark):
+    # Invented turnover: steady accounts, one of three days with a spike, one of a single day
+    # far above its peers, and one of a single ordinary day.
+    day0, schema = dt.date(2018, 1, 1), "on_date date, account_rk bigint, credit_amount_rub decimal(23,8), debet_amount_rub decimal(23,8)"
+    rows = [(day0 + dt.timedelta(days=i), k, Decimal(90 + 7 * ((i + k) % 4)), Decimal(0)) for k in range(10, 30) for i in range(12)]
+    rows += [(day0 + dt.timedelta(days=i), 1, Decimal(v), Decimal(0)) for i, v in enumerate([100, 98, 900000])]
+    rows += [(day0, 2, Decimal(5000000), Decimal(0)), (day0, 3, Decimal(101), Decimal(0))]
+    flagged = {(r.account_rk, (r.on_date - day0).days, r.pattern) for r in anomaly_flags(spark.createDataFrame(rows, schema)).collect()}
+    assert flagged == {(1, 2, "own level"), (2, 0, "peers")}
+
+
+def test_sample_does_not_depend_on_file_splits(spark, data_dir):
+    def drawn(split):
+        before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+        try:
+            return sorted(map(str, monitoring.sampled_posting_audit(spark, f"{data_dir}/sf0.001").collect()))
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+    assert drawn("128m") == drawn("64k") != []
 
 
 def test_monthly_active_accounts_from_merged_sketches(spark, data_dir):
