@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from saldo.llm.texts import by_position, held_out, map_texts
 from saldo.llm.words import LOWER, find_words, hash_words, text_buffer
+from saldo.operators.bounded import broadcast_if_small
 
 UNKNOWN = "und"
 STATE = 16
@@ -177,7 +178,7 @@ def train(docs: DataFrame, folds: int = 4, fold: int = 2, documents: int = DOCUM
     # Of a common language only documents with small hashes are ranked, thrice as many as needed.
     sizes = known.groupBy("lang").agg(F.count("*").alias("size"))
     share = F.expr("pmod(xxhash64(doc_id), 1048576)") * F.col("size") <= 3 * 1048576 * documents
-    known = known.join(sizes, "lang").where(share)
+    known = known.join(broadcast_if_small(sizes), "lang").where(share)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     known = known.withColumn("place", F.row_number().over(order)).where(F.col("place") <= documents).select("doc_id", F.col("lang").alias("label")).distinct()
     rows = docs.select("doc_id", "lang", "text").join(F.broadcast(known), "doc_id").where("lang = label").select("doc_id", "lang", "text")
