@@ -25,6 +25,7 @@ ROUBLE = 643
 # Mart and log table names.
 TURNOVER_MART = "dm_account_turnover_f"
 BALANCE_MART = "dm_account_balance_f"
+SKETCH_MART = "dm_account_sketch_f"
 LOAD_LOG = "load_log"
 
 # Run statuses written to the load log.

@@ -101,29 +101,27 @@ def running_balance(
     return period_balances(Ledger(spark, root), start, end)
 
 
-def mart_rows(ledger: Ledger, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
+def mart_rows(ledger: Ledger, start=PERIOD_START, end=PERIOD_END, turnover: DataFrame | None = None) -> DataFrame:
     """The balance mart after seeding and loading [start, end], computed without writing:
     seed rows of dates outside the range plus the period's rolled rows."""
     start, end = as_date(start), as_date(end)
     seed = seeded_rows(ledger).where(~F.col("on_date").between(F.lit(start), F.lit(end)))
-    return seed.unionByName(period_balances(ledger, start, end))
+    return seed.unionByName(period_balances(ledger, start, end, turnover=turnover))
 
 
-def balance_listing(spark: SparkSession, root: str, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
-    """The whole balance mart after seeding and the period load, by date, then account."""
-    return mart_rows(Ledger(spark, root), start, end).orderBy("on_date", "account_rk")
+def listing(balances: DataFrame) -> DataFrame:
+    """Balance mart rows by date, then account."""
+    return balances.orderBy("on_date", "account_rk")
 
 
-def account_history(spark: SparkSession, root: str, account_rk: int = 101) -> DataFrame:
-    """One account's stored balances by date. The filter on the window's partition key is
-    pushed below the balance windows, so only that account's rows are rolled."""
-    rows = mart_rows(Ledger(spark, root)).where(F.col("account_rk") == F.lit(account_rk))
-    return rows.orderBy("on_date")
+def history(balances: DataFrame, account_rk: int) -> DataFrame:
+    """One account's balance mart rows by date."""
+    return balances.where(F.col("account_rk") == F.lit(account_rk)).orderBy("on_date")
 
 
-def balance_asof(spark: SparkSession, root: str, day: dt.date | str = dt.date(2018, 2, 20)) -> DataFrame:
-    """Each account's latest stored balance on or before day, NULL values included."""
-    rows = mart_rows(Ledger(spark, root)).where(F.col("on_date") <= F.lit(as_date(day)))
+def latest_balances(balances: DataFrame, day: dt.date | str) -> DataFrame:
+    """Each account's latest balance mart row on or before day, NULL values included."""
+    rows = balances.where(F.col("on_date") <= F.lit(as_date(day)))
     latest = rows.groupBy("account_rk").agg(
         F.max_by(F.struct("on_date", "balance_out", "balance_out_rub"), "on_date").alias("r")
     )
@@ -135,6 +133,25 @@ def balance_asof(spark: SparkSession, root: str, day: dt.date | str = dt.date(20
     )
 
 
+def balance_listing(spark: SparkSession, root: str, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
+    """The whole balance mart after seeding and the period load, by date, then account."""
+    return listing(mart_rows(Ledger(spark, root), start, end))
+
+
+def account_history(spark: SparkSession, root: str, account_rk: int = 101) -> DataFrame:
+    """One account's balances by date. The filter on the window's partition key is pushed
+    below the balance windows, and only postings that name the account are aggregated."""
+    ledger = Ledger(spark, root)
+    own = ledger.postings.where((F.col("credit_account_rk") == account_rk) | (F.col("debet_account_rk") == account_rk))
+    turnover = account_turnover(own, ledger.accounts, ledger.rates, PERIOD_START, PERIOD_END)
+    return history(mart_rows(ledger, turnover=turnover), account_rk)
+
+
+def balance_asof(spark: SparkSession, root: str, day: dt.date | str = dt.date(2018, 2, 20)) -> DataFrame:
+    """Each account's latest balance on or before day, NULL values included."""
+    return latest_balances(mart_rows(Ledger(spark, root)), day)
+
+
 def balance_step_inputs(spark: SparkSession, root: str, day: dt.date | str = dt.date(2018, 1, 2)) -> DataFrame:
     """The joined inputs of one balance day: valid accounts, yesterday's stored balance and
     the day's turnover."""

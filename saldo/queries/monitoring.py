@@ -7,44 +7,46 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saldo.functions.calendar import month_start
+from saldo.functions.types import SKETCH_MART
+from saldo.operators.activity import active_accounts, daily_account_sketches
 from saldo.operators.bounded import broadcast_if_small
 from saldo.operators.turnover import account_turnover, posting_legs, postings_between
-from saldo.queries.period import PERIOD_END, PERIOD_START
+from saldo.plans.loads import load_turnover
+from saldo.queries.loads import fresh_warehouse
+from saldo.queries.period import MONTHS, PERIOD_END, PERIOD_START
 from saldo.sources.tables import Ledger
 from saldo.sources.workspace import stage
 
-# log2 of the HLL sketch size: about 0.8% relative standard error, exact for small sets.
-SKETCH_LG_K = 14
 # percentile_approx accuracy: rank error at most n / ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
 
-def daily_account_sketches(postings: DataFrame) -> DataFrame:
-    """(on_date, sketch): an HLL sketch of the accounts named on either leg each day.
-
-    Sketches are small, mergeable summaries: stored once per day, they answer distinct
-    counts over any span by union, without rescanning postings.
-    """
-    legs = posting_legs(postings)
-    return legs.groupBy("on_date").agg(F.hll_sketch_agg(F.col("account_rk"), SKETCH_LG_K).alias("sketch"))
-
-
 def approx_active_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct accounts moved per business date, from daily HLL sketches."""
-    sketches = daily_account_sketches(Ledger(spark, root).postings)
+    sketches = daily_account_sketches(posting_legs(Ledger(spark, root).postings))
     return sketches.select("on_date", F.hll_sketch_estimate("sketch").cast("bigint").alias("approx_accounts"))
 
 
 def approx_monthly_active_accounts(spark: SparkSession, root: str, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
     """Approximate distinct accounts moved per calendar month, by merging the daily sketches
     of the month (an account active on many days counts once)."""
-    sketches = daily_account_sketches(postings_between(Ledger(spark, root).postings, start, end))
+    sketches = daily_account_sketches(posting_legs(postings_between(Ledger(spark, root).postings, start, end)))
     merged = sketches.groupBy(month_start(F.col("on_date")).alias("month_start")).agg(
         F.hll_union_agg("sketch").alias("sketch")
     )
     return merged.select("month_start", F.hll_sketch_estimate("sketch").cast("bigint").alias("approx_accounts"))
 
 
+def stored_account_sketches(spark: SparkSession, root: str, months=MONTHS) -> DataFrame:
+    """Active accounts per date and over 30 dates, from the sketches that the turnover loads
+    keep beside the marts. Turnover is loaded month by month; the counts read no postings."""
+    wh, ledger = fresh_warehouse(spark, "account-sketches"), Ledger(spark, root)
+    for start, end in months:
+        load_turnover(wh, ledger, start, end)
+    first, last = months[0][0], months[-1][1]
+    return active_accounts(wh.marts.read(SKETCH_MART, first, last), last)
+
+
 def approx_amount_quantiles(spark: SparkSession, root: str, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
     """Approximate median, 90th and 99th percentile of debited amounts per day."""
     p = postings_between(Ledger(spark, root).postings, start, end).where(F.col("debet_amount").isNotNull())

@@ -7,6 +7,7 @@ be read as the declared types fails the read instead of producing NULLs.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BinaryType,
     DateType,
     LongType,
     StringType,
@@ -100,6 +101,12 @@ BALANCE = _schema(
     ("balance_out_rub", MONEY, True),
 )
 
+# One sketch per date of the accounts that its postings name.
+SKETCHES = _schema(("on_date", DateType(), False), ("sketch", BinaryType(), True))
+
+# Which version of a mart holds a date's rows, and how many.
+COMMITS = _schema(("on_date", DateType(), True), ("version", StringType(), True), ("n_rows", LongType(), True))
+
 # Source tables by file name.
 SOURCES = {
     "ft_posting_f": POSTINGS,
