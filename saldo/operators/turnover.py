@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saldo.functions.money import to_base, to_money
@@ -49,11 +49,16 @@ def side_totals(postings: DataFrame, side: str, start: dt.date | str, end: dt.da
     )
 
 
-def account_totals(postings: DataFrame, start: dt.date | str, end: dt.date | str) -> DataFrame:
+def moved() -> Column:
+    """Whether an account-day has turnover: one of its two totals is not zero."""
+    return (F.col("credit_amount") != 0) | (F.col("debet_amount") != 0)
+
+
+def account_totals(postings: DataFrame, start: dt.date | str, end: dt.date | str, keep_zero: bool = False) -> DataFrame:
     """Both sides per (on_date, account_rk) in one aggregate, rounded to MONEY.
 
     Accounts named only by NULL-account legs get no row; a missing side becomes 0;
-    account-days whose two totals are both zero are dropped.
+    account-days whose two totals are both zero are dropped unless keep_zero.
     """
     legs = posting_legs(postings_between(postings, start, end)).where(F.col("account_rk").isNotNull())
     sums = legs.groupBy("on_date", "account_rk").agg(
@@ -66,7 +71,7 @@ def account_totals(postings: DataFrame, start: dt.date | str, end: dt.date | str
         to_money(F.coalesce("credit_sum", zero_money())).alias("credit_amount"),
         to_money(F.coalesce("debet_sum", zero_money())).alias("debet_amount"),
     )
-    return totals.where((F.col("credit_amount") != 0) | (F.col("debet_amount") != 0))
+    return totals if keep_zero else totals.where(moved())
 
 
 def with_turnover_rate(facts: DataFrame, accounts: DataFrame, rates: DataFrame, start, end) -> DataFrame:
@@ -85,16 +90,18 @@ def account_turnover(
     start: dt.date | str,
     end: dt.date | str | None = None,
     keep_currency: bool = False,
+    keep_zero: bool = False,
 ) -> DataFrame:
     """Turnover mart rows for every date in [start, end] (end defaults to start).
 
     Totals are summed first and converted second: each rouble column is the total times
     the rate of the account's own currency, rounded once to 8 places. An account without a
     valid version, a currency without a rate row, or a NULL rate converts at 1.
-    keep_currency adds the currency_rk used (NULL without a valid version).
+    keep_currency adds the currency_rk used (NULL without a valid version); keep_zero keeps
+    account-days with postings but without turnover, which the mart leaves out.
     """
     end = start if end is None else end
-    totals = account_totals(postings, start, end)
+    totals = account_totals(postings, start, end, keep_zero)
     priced = with_turnover_rate(totals, accounts, rates, start, end)
     return priced.select(
         "on_date",

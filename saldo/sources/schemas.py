@@ -7,6 +7,7 @@ be read as the declared types fails the read instead of producing NULLs.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BooleanType,
     BinaryType,
     DateType,
     LongType,
@@ -105,7 +106,12 @@ BALANCE = _schema(
 SKETCHES = _schema(("on_date", DateType(), False), ("sketch", BinaryType(), True))
 
 # Which version of a mart holds a date's rows, and how many.
-COMMITS = _schema(("on_date", DateType(), True), ("version", StringType(), True), ("n_rows", LongType(), True))
+COMMITS = _schema(
+    ("on_date", DateType(), True),
+    ("version", StringType(), True),
+    ("n_rows", LongType(), True),
+    ("partial", BooleanType(), True),
+)
 
 # Source tables by file name.
 SOURCES = {
