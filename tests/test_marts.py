@@ -55,8 +55,7 @@ def test_an_upsert_writes_only_what_it_touches(spark, tmp_root):
 
     upsert([(first, 5, "2"), (D(2018, 1, 3), 5, "2")], [(first, 5), (first, 6), (D(2018, 1, 3), 5)])
     upsert([(first, 5, "3"), (first, 6, "4")], [(first, 5), (first, 6), (second, 7)])
-    written = spark.read.parquet(f"{marts.path(BALANCE_MART)}/rows").groupBy("version").count().orderBy("version")
-    assert [r["count"] for r in written.collect()] == [101, 3, 3]
+    assert spark.read.parquet(f"{marts.path(BALANCE_MART)}/changes").count() == 6
 
     expected = {(first, k): dec("1") for k in range(100)} | {(first, 5): dec("3"), (first, 6): dec("4"), (D(2018, 1, 3), 5): dec("2")}
 
