@@ -4,7 +4,8 @@ Some strings are secrets by their form alone (a key assigned to a name, an acces
 long hexadecimal run). Weaker ones, such as an account name, a random-looking word or a
 service's address, say nothing on their own. They count where their parts complement each
 other: an interval join finds the weak candidates that lie within the scope of a part of
-another kind.
+another kind. An address needs a secret or an access key id in its scope; an account name
+beside it gives nothing away.
 """
 
 from __future__ import annotations
@@ -33,8 +34,9 @@ ENDPOINT = re.compile(r"""(?:[a-z][a-z0-9+.-]*://[^\s"'<>|]+|\b(?:host|endpoint|
 
 # Code points between two parts of one credential.
 REACH = 200
-# For each weak kind, the kinds that complement it.
-PARTS = {"account": ("assign", "hex", "key"), "key": ("access", "account"), "endpoint": ("access", "account")}
+# For each weak kind, the kinds that complement it. In this order, so that only keys that are
+# linked themselves complement an endpoint.
+PARTS = {"account": ("assign", "hex", "key"), "key": ("access", "account"), "endpoint": ("assign", "access", "hex", "key")}
 
 
 def base_spans(text: str) -> list[tuple[str, int, int]]:
@@ -67,9 +69,8 @@ def linked_spans(text: str, base: list[tuple[str, int, int]]) -> list[tuple[str,
     found = []
     for kind, complements in PARTS.items():
         others = np.concatenate([at[c] for c in complements])
-        if len(at[kind]) and len(others):
-            near = within_scope(*at[kind].T, *others.T, REACH)
-            found += [(kind, s, e) for s, e in at[kind][near].tolist()]
+        at[kind] = at[kind][within_scope(*at[kind].T, *others.T, REACH)]
+        found += [(kind, s, e) for s, e in at[kind].tolist()]
     return found
 
 
