@@ -1,13 +1,13 @@
 """Language-model scores from a hidden Markov model of words.
 
-Word counts cover all training texts. The most frequent words are symbols of their own, the
-others share a symbol with the words that end like them. Latent states emit symbols and
-follow each other; Baum-Welch trains them, with expected counts summed over all partitions.
-A symbol's probability times that of the word within its symbol gives the word's, so a text's
-score is an exact log likelihood over an open vocabulary.
-
-Counts of frequent words (a bounded list) go to every task. All other words are joined to
-their counts by a shuffle in which such common words no longer take part.
+Word counts cover all training texts. Every word that is not rare is a symbol of its own, so
+the model grows with the texts; rare words share a symbol with those that end like them.
+Latent states emit symbols and follow each other; Baum-Welch trains them, with expected counts
+summed over all partitions. A symbol's probability times that of the word within its symbol
+gives the word's, so a text's score is an exact log likelihood over an open vocabulary.
+
+The words with symbols of their own go to every task, with their probabilities in each state.
+Rare words are joined to their counts by a shuffle in which common words take no part.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,10 +26,9 @@ from saldo.llm.words import LOWER, find_words, hash_words, text_buffer
 from saldo.sources.workspace import stage
 
 STATES = 8
-# Words whose counts every task holds, and those of them that are symbols of their own.
-FREQUENT = 250_000
-OWN_SYMBOL = 2_000
-# Symbols shared by words with like endings.
+# Occurrences in the training texts from which on a word is a symbol of its own.
+LEAST_COUNT = 10
+# Symbols shared by rare words with like endings.
 ENDINGS = 254
 # Passes over all training texts. They start from a model of a few documents, none of them
 # long, that the driver fits.
@@ -69,12 +69,12 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 @dataclass
 class Vocabulary:
-    """Counts of the frequent words (sorted by hash), their symbols (-1: by ending), and the
-    log10 of what each ending's words share. `tokens` and `types` cover all words and the end."""
+    """The words with symbols of their own, sorted by hash, and their counts. Their symbols
+    follow those of the endings and of the end. `ending_totals` is the log10 of what each
+    ending's rare words share; `tokens` and `types` cover all words and the end."""
 
     words: np.ndarray
     counts: np.ndarray
-    symbols: np.ndarray
     ending_totals: np.ndarray
     ends: int
     tokens: int
@@ -82,46 +82,33 @@ class Vocabulary:
 
     @property
     def size(self) -> int:
-        return ENDINGS + 1 + int((self.symbols >= 0).sum())
-
-
-def learn_vocabulary(counts: DataFrame, documents: int, frequent: int = FREQUENT, own: int = OWN_SYMBOL) -> Vocabulary:
-    """Sums the word counts and picks the frequent words: the most that share a lowest count
-    and fit the bound."""
-    level = F.floor(F.log2("count") * 16)
-    levels = counts.groupBy(level.alias("level")).agg(F.count("*").alias("types")).orderBy(F.desc("level")).collect()
-    lowest, held = None, 0
-    for row in levels:
-        held += row["types"]
-        if held > frequent:
-            break
-        lowest = row["level"]
-    kept = counts.where(level >= lowest if lowest is not None else F.lit(False)).toPandas().sort_values(["count", "word"], ascending=[False, True])
-    is_own = np.arange(len(kept)) < own
-    totals = counts.groupBy("ending").agg(F.sum("count").alias("tokens"), F.count("*").alias("types")).toPandas()
+        return ENDINGS + 1 + len(self.words)
+
+
+def learn_vocabulary(counts: DataFrame, documents: int) -> Vocabulary:
+    """Sums the word counts and picks the words that are not rare."""
+    own = counts.where(F.col("count") >= LEAST_COUNT).select("word", "count").toPandas().sort_values("word")
+    rare = F.when(F.col("count") < LEAST_COUNT, F.col("count") + 1).otherwise(0)
+    totals = counts.groupBy("ending").agg(F.sum("count").alias("tokens"), F.count("*").alias("types"), F.sum(rare).alias("shared")).toPandas()
     tokens, types = int(totals["tokens"].sum()) + documents, int(totals["types"].sum()) + (documents > 0)
     shared = np.ones(ENDINGS)
-    np.add.at(shared, totals["ending"].to_numpy(int), (totals["tokens"] + totals["types"]).to_numpy(float))
-    np.subtract.at(shared, kept["ending"].to_numpy(int)[is_own], kept["count"].to_numpy(float)[is_own] + 1)
-    symbols = np.where(is_own, ENDINGS + 1 + np.arange(len(kept)), -1)
-    order = np.argsort(kept["word"].to_numpy())
-    return Vocabulary(kept["word"].to_numpy(np.int64)[order], kept["count"].to_numpy(np.int64)[order], symbols[order], np.log10(shared), documents, tokens, types)
+    shared[totals["ending"].to_numpy(int)] += totals["shared"].to_numpy(float)
+    return Vocabulary(own["word"].to_numpy(np.int64), own["count"].to_numpy(np.int64), np.log10(shared), documents, tokens, types)
 
 
-def _encode(vocabulary: Vocabulary):
-    """Per text: its symbols (the end is symbol ENDINGS), sums over the frequent words, and
-    the other words with their numbers of occurrences."""
+def _encode(shared: Broadcast[Vocabulary]):
+    """Per text: its symbols (the end is symbol ENDINGS), sums over the words with symbols of
+    their own and over the endings, and the rare words with their numbers of occurrences."""
 
     def compute(texts: pa.Array) -> list:
+        vocabulary = shared.value
         words, endings, begins = text_words(texts)
         n, text = len(texts), np.repeat(np.arange(len(texts)), np.diff(begins))
         at = np.minimum(np.searchsorted(vocabulary.words, words), max(len(vocabulary.words) - 1, 0))
         held = vocabulary.words[at] == words if len(vocabulary.words) else np.zeros(len(words), bool)
-        own = np.where(held, vocabulary.symbols[at], -1) if len(vocabulary.words) else np.full(len(words), -1)
         logs = np.where(held, np.log10(vocabulary.counts[at] + 1.0), 0) if len(vocabulary.words) else np.zeros(len(words))
-        symbols = np.insert(np.where(own >= 0, own, endings), begins[1:], ENDINGS).astype("<i2")
-        raw, to = symbols.tobytes(), 2 * (begins + np.arange(n + 1))
-        by_ending = own < 0
+        symbols = np.insert(np.where(held, ENDINGS + 1 + at, endings), begins[1:], ENDINGS).astype("<i4")
+        raw, to = symbols.tobytes(), 4 * (begins + np.arange(n + 1))
         rare = np.flatnonzero(~held)
         order = rare[np.lexsort((words[rare], text[rare]))]
         new = np.ones(len(order), bool)
@@ -133,7 +120,7 @@ def _encode(vocabulary: Vocabulary):
             pa.array([raw[a:b] for a, b in zip(to[:-1].tolist(), to[1:].tolist(), strict=True)], pa.binary()),
             np.bincount(text, held, n).astype(np.int64),
             np.bincount(text, logs, n),
-            np.bincount(text, logs * by_ending, n) - np.bincount(text, vocabulary.ending_totals[endings] * by_ending, n),
+            -np.bincount(text, vocabulary.ending_totals[endings] * ~held, n),
             pa.ListArray.from_arrays(ends, pa.array(words[order][first])),
             pa.ListArray.from_arrays(ends, pa.array(times)),
         ]
@@ -156,10 +143,19 @@ class HiddenMarkovModel:
     @staticmethod
     def of(start: np.ndarray, moves: np.ndarray, emits: np.ndarray) -> HiddenMarkovModel:
         """From expected counts; every symbol keeps a small probability in every state."""
-        overall = emits.sum(0) + 1
-        emits = emits + 10 * overall / overall.sum() + 1e-3
+        overall = emits.sum(0, dtype=np.float64) + 1
+        emits = np.add(emits, 10 * overall / overall.sum() + 1e-3, dtype=np.float32, casting="same_kind")
+        emits /= emits.sum(1, keepdims=True, dtype=np.float64)
         moves, start = moves + 0.1, start + 0.1
-        return HiddenMarkovModel(start / start.sum(), moves / moves.sum(1, keepdims=True), emits / emits.sum(1, keepdims=True))
+        return HiddenMarkovModel(start / start.sum(), moves / moves.sum(1, keepdims=True), emits)
+
+    def among(self, sequences: list[np.ndarray]) -> tuple[np.ndarray, HiddenMarkovModel, list[np.ndarray]]:
+        """The symbols that occur in the sequences, and the model and sequences in terms of them."""
+        flat, places = np.concatenate(sequences), np.zeros(self.emits.shape[1], np.int32)
+        places[flat] = 1
+        seen = np.flatnonzero(places)
+        places[seen] = np.arange(len(seen))
+        return seen, HiddenMarkovModel(self.start, self.moves, self.emits[:, seen]), np.split(places[flat], np.cumsum([len(s) for s in sequences])[:-1])
 
     def log_likelihood(self, sequences: list[np.ndarray]) -> np.ndarray:
         """log10 of each whole sequence's probability, by the forward recursion; the states'
@@ -185,7 +181,7 @@ class HiddenMarkovModel:
     def expected_counts(self, sequences: list[np.ndarray]) -> np.ndarray:
         """Expected starts, moves and emissions over sequences cut to SEGMENT symbols, flat."""
         parts = sorted((s[i : i + SEGMENT] for s in sequences for i in range(0, len(s), SEGMENT)), key=len, reverse=True)
-        start, moves, emits = np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros_like(self.emits)
+        start, moves, emits = np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros(self.emits.shape)
         by_symbol = np.ascontiguousarray(self.emits.T)
         for at in range(0, len(parts), _BATCH):
             part = parts[at : at + _BATCH]
@@ -219,31 +215,54 @@ class HiddenMarkovModel:
 
 
 def _sequences(column: pa.Array) -> list[np.ndarray]:
-    return [np.frombuffer(s, "<i2") for s in column.to_pylist()]
+    return [np.frombuffer(s, "<i4") for s in column.to_pylist()]
+
+
+def first_model(few: list[np.ndarray], symbols: int) -> HiddenMarkovModel:
+    """Trained on a few sequences; symbols that do not occur there are as likely in every state."""
+    if not few:
+        return HiddenMarkovModel.random(symbols)
+    seen, flat = np.unique(np.concatenate(few), return_inverse=True)
+    few = np.split(flat, np.cumsum([len(s) for s in few])[:-1])
+    model = HiddenMarkovModel.random(len(seen))
+    for _ in range(START_PASSES):
+        model = model.improved(model.expected_counts(few))
+    emits = np.full((STATES, symbols), 1 / symbols, np.float32)
+    emits[:, seen] += model.emits
+    emits /= 2
+    return HiddenMarkovModel(model.start, model.moves, emits)
 
 
 def train(encoded: DataFrame, symbols: int) -> HiddenMarkovModel:
     """Baum-Welch over the `symbols` column of all rows of `encoded`."""
-    model = HiddenMarkovModel.random(symbols)
-    short = encoded.select("row", "symbols").where(F.length("symbols") <= 2 * START_LONGEST)
+    short = encoded.select("row", "symbols").where(F.length("symbols") <= 4 * START_LONGEST)
     few = short.orderBy(F.xxhash64("row")).limit(START_DOCUMENTS).toPandas()
-    few = [np.frombuffer(s, "<i2") for s in few["symbols"]]
-    for _ in range(START_PASSES if few else 0):
-        model = model.improved(model.expected_counts(few))
+    model = first_model([np.frombuffer(s, "<i4") for s in few["symbols"]], symbols)
+    values = [f"state_{i}" for i in range(STATES)]
 
-    def expected(batches: Iterator[pa.RecordBatch], model: HiddenMarkovModel) -> Iterator[pa.RecordBatch]:
-        total = 0
+    def expected(batches: Iterator[pa.RecordBatch], shared: Broadcast[HiddenMarkovModel]) -> Iterator[pa.RecordBatch]:
+        # Rows of one value per state: the starts, the moves from each state, then the symbols.
         for batch in batches:
             for first in range(0, len(batch), _BATCH):
-                total = total + model.expected_counts(_sequences(batch.column(0).slice(first, _BATCH)))
-        if not isinstance(total, int):
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total), dtype=np.int32)), pa.array(total)], ["cell", "value"])
+                seen, model, sequences = shared.value.among(_sequences(batch.column(0).slice(first, _BATCH)))
+                fixed, emits = np.split(model.expected_counts(sequences), [STATES + STATES**2])
+                rows = np.concatenate([np.arange(1 + STATES), 1 + STATES + seen])
+                sums = np.concatenate([fixed.reshape(-1, STATES), emits.reshape(STATES, -1).T])
+                # In steps of 2^-12 they add up exactly in any order, and take less room on the way.
+                sums = np.round(sums.T * 4096) / 4096
+                yield pa.RecordBatch.from_arrays([pa.array(rows.astype(np.int32)), *map(pa.array, np.ascontiguousarray(sums))], ["cell", *values])
 
     for _ in range(PASSES):
-        cells = encoded.select("symbols").mapInArrow(lambda batches, now=model: expected(batches, now), "cell int, value double")
-        sums = cells.groupBy("cell").agg(F.sum("value").alias("value")).toPandas().sort_values("cell")
-        if not sums.empty:
-            model = model.improved(sums["value"].to_numpy())
+        shared = encoded.sparkSession.sparkContext.broadcast(model)
+        cells = encoded.select("symbols").mapInArrow(lambda batches, now=shared: expected(batches, now), "cell int, " + ", ".join(f"{v} double" for v in values))
+        sums = cells.groupBy("cell").agg(*[F.sum(v).cast("float").alias(v) for v in values]).toArrow()
+        shared.unpersist()
+        if len(sums):
+            counts = np.zeros((STATES, 1 + STATES + symbols), np.float32)
+            for state, value in enumerate(values):
+                counts[state, sums["cell"].to_numpy()] = sums[value].to_numpy()
+            del sums
+            model = HiddenMarkovModel.of(counts[:, 0], counts[:, 1 : 1 + STATES].T, counts[:, 1 + STATES :])
     return model
 
 
@@ -262,8 +281,9 @@ def score_texts(docs: DataFrame, folds: int = 7, fold: int = 2) -> DataFrame:
     counts = stage(count_words(learning))
     vocabulary = learn_vocabulary(counts, learning.count())
     schema = "symbols binary, n_held long, all_logs double, ending_logs double, rare array<long>, times array<long>"
-    encoded = stage(map_texts(docs, _encode(vocabulary), schema).withColumn("row", F.monotonically_increasing_id()))
-    model = train(encoded.where("not held_out"), vocabulary.size)
+    context = docs.sparkSession.sparkContext
+    encoded = stage(map_texts(docs, _encode(context.broadcast(vocabulary)), schema).withColumn("row", F.monotonically_increasing_id()))
+    trained = context.broadcast(train(encoded.where("not held_out"), vocabulary.size))
 
     rare = encoded.select("row", F.inline(F.arrays_zip("rare", "times"))).withColumnRenamed("rare", "word")
     rare = rare.join(counts.select("word", "count"), "word", "left").groupBy("row").agg(
@@ -273,10 +293,12 @@ def score_texts(docs: DataFrame, folds: int = 7, fold: int = 2) -> DataFrame:
 
     def forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.log_likelihood(_sequences(batch.column(1))))], ["row", "likelihood"])
+            if len(batch):
+                _, model, sequences = trained.value.among(_sequences(batch.column(1)))
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.log_likelihood(sequences))], ["row", "likelihood"])
 
     likelihoods = encoded.select("row", "symbols").mapInArrow(forward, "row long, likelihood double")
-    rows = encoded.select("row", "doc_id", "held_out", "n_held", "all_logs", "ending_logs", F.expr("length(symbols) div 2").alias("n_tokens"))
+    rows = encoded.select("row", "doc_id", "held_out", "n_held", "all_logs", "ending_logs", F.expr("length(symbols) div 4").alias("n_tokens"))
     rows = rows.join(likelihoods, "row").join(rare, "row", "left")
     ends, unit = float(np.log10(vocabulary.ends + 1)), float(np.log10(vocabulary.tokens + vocabulary.types + 1))
     rare_logs = F.coalesce("rare_logs", F.lit(0.0))
