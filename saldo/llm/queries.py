@@ -10,6 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from saldo.llm.alignment import score_alignment
 from saldo.llm.exact_duplicates import exact_duplicates
 from saldo.llm.fingerprints import neighbour_likeness
 from saldo.llm.language import identify_language
@@ -20,6 +21,7 @@ from saldo.llm.piece_encoding import piece_digests
 from saldo.llm.prefix_counts import token_limits
 from saldo.llm.quality import score_quality
 from saldo.llm.secrets import secret_summary
+from saldo.llm.simhash import similar_fingerprints
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,3 +80,13 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document goes in training sequences of 4,096 tokens."""
     return pack(documents(spark, folder), tokenizer_file("word_bpe_49k.json"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose fingerprints of three-word shingles differ in two bits at most."""
+    return similar_fingerprints(documents(spark, folder), shingle=3, distance=2)
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a piece vocabulary cut each document, and how common their links are."""
+    return score_alignment(documents(spark, folder), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
