@@ -8,8 +8,10 @@ position of a chunk in turn lists all ways to have that one, so such a pair alwa
 a key.
 
 Links are confirmed on the whole shingle sets. Documents that share a key are first compared
-with one of them; only pairs that those links do not connect are looked at further, so a
-large group of copies costs few comparisons.
+with the most central of them, so a large group of copies costs few comparisons. Only pairs
+that those links do not connect are looked at further, and only if their sets can be similar
+enough: each set has a wide row of bits, one flipped by each shingle, and two rows never
+differ in more bits than the sets differ in shingles.
 """
 
 from __future__ import annotations
@@ -31,10 +33,10 @@ CHUNK = 6
 BITS = 16
 # Pairs at the similarity limit that may differ too much in all chunks.
 MISSED = 2e-4
-# One-bit positions of the wide signature, in 64-bit words.
+# 64-bit words of the bits that shingles flip.
 WIDE = 16
 
-_SEEDS = np.random.default_rng(17).integers(1, 1 << 63, 64 * WIDE, dtype=np.uint64) | np.uint64(1)
+_SEEDS = np.random.default_rng(17).integers(1, 1 << 63, 1024, dtype=np.uint64) | np.uint64(1)
 
 
 def chunks_needed(percent: int) -> int:
@@ -107,24 +109,29 @@ def _sketches(size: int, chunks: int):
 
 
 def _full_sets(size: int):
-    """Per text: its sums again, all shingles, and a wide signature of one bit a position."""
+    """Per text: its sum again, all shingles, and the bits that they flip."""
 
     def compute(texts: pa.Array) -> list:
         shingles, at = shingle_sets(*text_buffer(texts), size)
         sizes = np.diff(at)
-        some, wide, sums = np.flatnonzero(sizes), np.zeros((len(sizes), WIDE), np.uint64), np.zeros(len(sizes), np.uint64)
+        some, sums = np.flatnonzero(sizes), np.zeros(len(sizes), np.uint64)
         if len(some):
             sums[some] = np.add.reduceat(shingles, at[some])
-            for place in range(64 * WIDE):
-                bit = (_minima(shingles, at[some], _SEEDS[place]) >> np.uint64(17)) & np.uint64(1)
-                wide[some, place // 64] |= bit << np.uint64(place % 64)
-        ends = np.arange(0, wide.size + 1, WIDE, dtype=np.int32)
-        lists = [pa.ListArray.from_arrays(pa.array(e), pa.array(v.view(np.int64))) for e, v in ((at.astype(np.int32), shingles), (ends, wide.ravel()))]
+        flips = flipped_bits(shingles, np.repeat(np.arange(len(sizes)), sizes), len(sizes))
+        ends = np.arange(0, flips.size + 1, WIDE, dtype=np.int32)
+        lists = [pa.ListArray.from_arrays(pa.array(e), pa.array(v.view(np.int64))) for e, v in ((at.astype(np.int32), shingles), (ends, flips.ravel()))]
         return [sums.view(np.int64), *lists]
 
     return lambda: compute
 
 
+def flipped_bits(shingles: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
+    """WIDE words for each text, in which every shingle has flipped one bit."""
+    place, flips = mix(shingles ^ np.uint64(0x2545F4914F6CDD1D)) % np.uint64(64 * WIDE), np.zeros((texts, WIDE), np.uint64)
+    np.bitwise_xor.at(flips, (text, (place >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (place & np.uint64(63)))
+    return flips
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
     one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("one"))
@@ -150,13 +157,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     classes = stage(sketches.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("id"), F.first("keys").alias("keys")).where("id is not null"))
 
     rows = classes.select("id", F.posexplode("keys").alias("nth", "key"))
-    hubs = rows.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("members")).where("members > 1")
-    shared = stage(rows.join(hubs, "key").select("key", "nth", "id", "hub"))
+    members = rows.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    shared = stage(rows.join(members, "key"))
+    # Central documents share their keys with many others.
+    central = shared.groupBy("id").agg(F.struct(F.sum("members"), -F.col("id")).alias("rank"))
+    hubs = shared.join(central, "id").groupBy("key").agg(F.max_by("id", "rank").alias("hub"))
+    shared = stage(shared.join(hubs, "key").select("key", "nth", "id", "hub"))
     members = shared.select(F.col("id").alias("doc_id")).distinct().join(classes.select(F.col("id").alias("doc_id"), "sum", "n_shingles"), "doc_id")
-    sets = map_texts(docs.join(members, "doc_id"), _full_sets(shingle), "own_sum long, shingles array<long>, wide array<long>")
+    sets = map_texts(docs.join(members, "doc_id"), _full_sets(shingle), "own_sum long, shingles array<long>, flips array<long>")
     # An id may stand on several rows: the set is that of the row which the class is named after.
     sets = sets.where("own_sum = sum").dropDuplicates(["doc_id"])
-    sets = stage(sets.select(F.col("doc_id").alias("id"), "n_shingles", "shingles", "wide"))
+    sets = stage(sets.select(F.col("doc_id").alias("id"), "n_shingles", "shingles", "flips"))
 
     links = stage(_confirmed(shared.where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(), sets, percent))
     known = connected_components(links)
@@ -164,19 +175,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     # What is left: pairs that share a key and are not connected yet.
     parts = shared.select("key", "nth", "id").join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = parts.groupBy("key").agg((F.min("component") != F.max("component")).alias("mixed")).where("mixed").select("key")
-    details = sets.select("id", "n_shingles", "wide").join(classes.select("id", "keys"), "id")
+    details = sets.select("id", "n_shingles", "flips").join(classes.select("id", "keys"), "id")
     parts = stage(parts.join(mixed, "key").join(details, "id"))
     one, other = parts.alias("one"), parts.alias("other")
-    # Bits differ half as often as positions; four standard deviations are added.
-    bits, differ = 64 * WIDE, (1 - percent / 100) / 2
-    furthest = math.ceil(bits * differ + 4 * math.sqrt(bits * differ * (1 - differ)))
-    distance = " + ".join(f"bit_count(one.wide[{i}] ^ other.wide[{i}])" for i in range(WIDE))
+    differ = " + ".join(f"bit_count(one.flips[{i}] ^ other.flips[{i}])" for i in range(WIDE))
     pairs = one.join(
         other,
         F.expr(
             "one.key = other.key and one.id < other.id and one.component != other.component"
             f" and 100 * least(one.n_shingles, other.n_shingles) >= {percent} * greatest(one.n_shingles, other.n_shingles)"
-            f" and {distance} <= {furthest}"
+            # Sets at the limit differ in this share of their shingles.
+            f" and {100 + percent} * ({differ}) <= {100 - percent} * (one.n_shingles + other.n_shingles)"
             # A pair counts at the first key it shares.
             " and not arrays_overlap(slice(one.keys, 1, one.nth), slice(other.keys, 1, other.nth))"
         ),

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from saldo.llm import near_duplicates as near
 from saldo.llm.components import connected_components
 from saldo.llm.exact_duplicates import drop_exact_duplicates, exact_duplicates
 from saldo.llm.fingerprints import neighbour_likeness, sample_words
@@ -125,3 +126,38 @@ def test_neighbours_and_edited_texts(spark, documents, odd, nothing):
     assert neighbour_likeness(nothing).count() == 0
     alone = neighbour_likeness(spark.createDataFrame([(1, "one text", None, None, None, 1, None, None)], SCHEMA)).collect()
     assert alone[0].near_next == 1
+
+
+def compared_pairs(spark, monkeypatch, size: int) -> int:
+    """Pairs compared in full for `size` texts that differ from one base text in 12 words each."""
+    rng, compared, confirm = random.Random(3), [], near._confirmed
+    base, rows = [f"word{i}" for i in range(150)], []
+    for n in range(size):
+        own = list(base)
+        for place in rng.sample(range(150), 12):
+            own[place] = f"own{n}x{place}"
+        rows.append((n, " ".join(own)))
+
+    def counted(pairs, sets, percent):
+        compared.append(pairs.count())
+        return confirm(pairs, sets, percent)
+
+    monkeypatch.setattr(near, "_confirmed", counted)
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 60)
+    assert found.where("kept").count() == size
+    monkeypatch.setattr(near, "_confirmed", confirm)
+    return sum(compared)
+
+
+def test_comparisons_grow_in_step_with_a_group_of_unlinked_copies(spark, monkeypatch):
+    few, many = (compared_pairs(spark, monkeypatch, n) for n in (100, 200))
+    assert many <= 3 * few
+
+
+def test_flipped_bits_never_exceed_the_difference_of_two_sets():
+    rng = np.random.default_rng(2)
+    for shared, own in ((5, 0), (300, 20), (50, 400), (0, 3000)):
+        sets = [np.unique(rng.integers(0, 1 << 63, n, dtype=np.uint64)) for n in (shared, own, own)]
+        both = [np.concatenate([sets[0], sets[i]]) for i in (1, 2)]
+        flips = near.flipped_bits(np.concatenate(both), np.repeat([0, 1], [len(b) for b in both]), 2)
+        assert np.bitwise_count(flips[0] ^ flips[1]).sum() <= len(np.setxor1d(*both))
