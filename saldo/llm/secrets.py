@@ -11,6 +11,7 @@ beside it gives nothing away.
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Callable
 
 import numpy as np
@@ -30,7 +31,9 @@ KINDS = ["assign", "access", "hex", "account", "key", "endpoint"]
 # the address of a service.
 ACCOUNT = re.compile(r"""\b(?:user(?:name)?|login|account|client_?id|access_?key_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@_.+-]{3,}""", re.A | re.I)
 KEY = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])", re.A)
-ENDPOINT = re.compile(r"""(?:[a-z][a-z0-9+.-]*://[^\s"'<>|]+|\b(?:host|endpoint|server)["']?\x20*[:=]\x20*["']?[A-Za-z0-9.:/_-]{4,})""", re.A | re.I)
+HOST = re.compile(r"""\b(?:host|endpoint|server)["']?\x20*[:=]\x20*["']?[A-Za-z0-9.:/_-]{4,}""", re.A | re.I)
+ADDRESS = re.compile(r"""://[^\s"'<>|]+""", re.A)
+SCHEME = frozenset(string.ascii_letters + string.digits + "+.-")
 
 # Code points between two parts of one credential.
 REACH = 200
@@ -46,6 +49,26 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     return found + [("hex", *m.span()) for m in HEX.finditer(text)]
 
 
+def endpoints(text: str) -> list[tuple[int, int]]:
+    """Named hosts, and addresses with a scheme, left to right and not overlapping. A scheme is
+    read leftwards from its colon, so that long words cost no more than their length."""
+    found = [m.span() for m in HOST.finditer(text)]
+    for match in ADDRESS.finditer(text):
+        colon = start = match.start()
+        while start and text[start - 1] in SCHEME:
+            start -= 1
+        while start < colon and text[start] not in string.ascii_letters:
+            start += 1
+        if start < colon:
+            found.append((start, match.end()))
+    apart, last = [], 0
+    for start, end in sorted(found):
+        if start >= last:
+            apart.append((start, end))
+            last = end
+    return apart
+
+
 def within_scope(starts: np.ndarray, ends: np.ndarray, other_starts: np.ndarray, other_ends: np.ndarray, reach: int) -> np.ndarray:
     """Which intervals lie within `reach` of any other interval: of those that end after the
     scope begins, one has to start before it ends. Linear in the sorted intervals."""
@@ -58,7 +81,8 @@ def within_scope(starts: np.ndarray, ends: np.ndarray, other_starts: np.ndarray,
 def linked_spans(text: str, base: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
     """Weak candidates that a complementary part of a credential stands near. Candidates
     that overlap a stronger span are part of that span."""
-    weak = [(kind, *m.span()) for kind, pattern in (("account", ACCOUNT), ("key", KEY), ("endpoint", ENDPOINT)) for m in pattern.finditer(text)]
+    weak = [(kind, *m.span()) for kind, pattern in (("account", ACCOUNT), ("key", KEY)) for m in pattern.finditer(text)]
+    weak += [("endpoint", *span) for span in endpoints(text)]
     if not weak:
         return []
     at = {kind: np.array([(s, e) for k, s, e in [*base, *weak] if k == kind], np.int64).reshape(-1, 2) for kind in KINDS}
