@@ -9,10 +9,14 @@ other pairs of ids go through a shuffle.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -26,6 +30,14 @@ from saldo.sources.workspace import new_workspace, stage
 MARK = "▁"
 # Links by pair of ids may be copied to every executor up to this many rows.
 PAIR_ROWS = 4_000_000
+# Distinct chunks a task remembers, with all their links.
+CHUNKS = 100_000
+# Chunks that are cut and linked at once.
+_BLOCK = 4096
+# Characters of a chunk that is cut by ranks.
+_LONGEST = 100_000
+# How byte-level vocabularies split a text before merging.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def byte_symbols() -> dict[str, int]:
@@ -36,21 +48,42 @@ def byte_symbols() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
 
 
+def rank_encoding(byte_file: str) -> tiktoken.Encoding:
+    """The byte-level vocabulary of a tokenizer file as ranks, without its special tokens."""
+    with open(byte_file, encoding="utf-8") as file:
+        rules = json.load(file)
+    model, symbols = rules["model"], byte_symbols()
+    merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    if rules["normalizer"] or rules["pre_tokenizer"]["type"] != "ByteLevel" or merged != sorted(merged):
+        raise ValueError("a byte-level vocabulary with ids in the order of its merges is needed")
+    special = {t["content"] for t in rules["added_tokens"]}
+    ranks = {bytes(symbols[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
+    return tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 class TokenizerPair:
     """Tokens of both vocabularies for any chunk of text, and how they are linked."""
 
     def __init__(self, byte_file: str, piece_file: str):
-        self.first = Tokenizer.from_file(byte_file)
-        self.first.encode_special_tokens = True
+        self.whole = Tokenizer.from_file(byte_file)
+        self.whole.encode_special_tokens = True
+        self.first = rank_encoding(byte_file)
         self.second = SentencePieceProcessor(model_file=piece_file)
-        symbols, size = byte_symbols(), self.second.get_piece_size()
-        self.first_bytes = [bytes(symbols[c] for c in self.first.id_to_token(i)) for i in range(self.first.get_vocab_size(with_added_tokens=False))]
+        size = self.second.get_piece_size()
+        first = [self.first.decode_single_token_bytes(i) for i in range(self.first.n_vocab)]
         pieces = [self.second.id_to_piece(i) for i in range(size)]
-        self.second_bytes = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace(MARK, " ").encode() for i, p in enumerate(pieces)]
-        self.size = size
+        second = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace(MARK, " ").encode() for i, p in enumerate(pieces)]
+        self.size, self.spelling = size, (first, second)
+        self.sizes = [np.array([len(b) for b in side]) for side in self.spelling]
+        # Each id followed by each of the marks that may stand after it.
+        self.names = [f"{i}{mark}" for i in range(max(len(first), size)) for mark in ",|;"]
         # The identity map: for each id of the first vocabulary, the id with the same bytes.
-        own = {b: i for i, b in enumerate(self.second_bytes) if not self.second.is_byte(i) and not self.second.is_control(i)}
-        self.same = np.array([own.get(b, -1) for b in self.first_bytes], np.int64)
+        own = {b: i for i, b in enumerate(second) if not self.second.is_byte(i) and not self.second.is_control(i)}
+        self.same = np.array([own.get(b, -1) for b in first], np.int64)
+
+    def _first_ids(self, chunk: str) -> list[int]:
+        """By ranks, which takes a quarter of the time but fails on very long white space."""
+        return self.first.encode_ordinary(chunk) if len(chunk) <= _LONGEST else self.whole.encode(chunk, add_special_tokens=False).ids
 
     def _second_ids(self, chunks: list[str]) -> list[list[int]]:
         """The piece library puts a blank before every text: it stands for a chunk's first
@@ -62,31 +95,53 @@ class TokenizerPair:
         """For each chunk: tokens on both sides, groups, links (as first id times the second
         vocabulary's size plus second id) and the groups as text; False where a side does not
         spell the chunk."""
-        texts, found = [c.decode() for c in chunks], []
-        for chunk, first, second in zip(chunks, self.first.encode_batch(texts, add_special_tokens=False), self._second_ids(texts), strict=True):
-            a, b = first.ids, second
-            if b"".join(self.first_bytes[i] for i in a) != chunk or b"".join(self.second_bytes[i] for i in b) != chunk:
+        found = []
+        for at in range(0, len(chunks), _BLOCK):
+            found += self._link_block(chunks[at : at + _BLOCK])
+        return found
+
+    def _link_block(self, chunks: list[bytes]) -> list[tuple | bool]:
+        texts = [c.decode() for c in chunks]
+        ids = list(map(self._first_ids, texts)), self._second_ids(texts)
+        first, second = (own.__getitem__ for own in self.spelling)
+        spelt = [b"".join(map(first, a)) == c == b"".join(map(second, b)) for c, a, b in zip(chunks, *ids, strict=True)]
+        flat = [np.fromiter(chain.from_iterable(compress(side, spelt)), np.int64) for side in ids]
+        ends = [np.cumsum(sizes[side]) for sizes, side in zip(self.sizes, flat, strict=True)]
+        # The bytes between two neighbouring ends belong to one token on each side: one link.
+        every = np.union1d(*ends)
+        first, second = (side[np.searchsorted(end, every)] for side, end in zip(flat, ends, strict=True))
+        links = first * self.size + second
+        # Tokens in the order of the groups' text, where a group's first ids precede its second.
+        common = np.intersect1d(*ends, assume_unique=True)
+        place = np.concatenate([2 * np.searchsorted(common, end) + side for side, end in enumerate(ends)])
+        order = np.argsort(place, kind="stable")
+        place = place[order]
+        mark = np.where(np.diff(place, append=-1) == 0, 0, 1 + place % 2)
+        names = [self.names[n] for n in (3 * np.concatenate(flat)[order] + mark).tolist()]
+
+        sizes = np.array([len(c) for c in compress(chunks, spelt)], np.int64)
+        upto = np.append(0, np.cumsum(sizes))
+        at = [np.searchsorted(e, upto, "right").tolist() for e in (*ends, common, every)]
+        named = np.searchsorted(place, 2 * np.array(at[2])).tolist()
+        # Where one chunk ends, the next one's numbers begin.
+        rows = iter(zip(*(zip(a[:-1], a[1:], strict=True) for a in (*at, named)), strict=True))
+        found = []
+        for good in spelt:
+            if good:
+                a, b, groups, (low, high), (start, end) = next(rows)
+                found.append((a[1] - a[0], b[1] - b[0], groups[1] - groups[0], links[low:high].tobytes(), "".join(names[start:end])[:-1]))
+            else:
                 found.append(False)
-                continue
-            i = j = first_i = first_j = 0
-            end_a, end_b, links, groups = len(self.first_bytes[a[0]]), len(self.second_bytes[b[0]]), [], []
-            while True:
-                links.append(a[i] * self.size + b[j])
-                forward, other = end_a <= end_b, end_b <= end_a
-                i, j = i + forward, j + other
-                if forward and other:
-                    groups.append(",".join(map(str, a[first_i:i])) + "|" + ",".join(map(str, b[first_j:j])))
-                    first_i, first_j = i, j
-                    if i == len(a):
-                        break
-                if forward:
-                    end_a += len(self.first_bytes[a[i]])
-                if other:
-                    end_b += len(self.second_bytes[b[j]])
-            found.append((len(a), len(b), len(groups), np.array(links, np.int64).tobytes(), ";".join(groups)))
         return found
 
 
+@lru_cache(maxsize=1)
+def _linker(byte_file: str, piece_file: str) -> tuple[TokenizerPair, WordTable]:
+    """Kept between the tasks of a worker process."""
+    pair = TokenizerPair(byte_file, piece_file)
+    return pair, WordTable(pair.link, CHUNKS)
+
+
 def find_chunks(data: np.ndarray, begins: np.ndarray) -> np.ndarray:
     """Starts of parts that both tokenizers cut alike wherever they stand: texts begin at
     `begins`, other parts at a blank or line feed after something visible."""
@@ -100,8 +155,6 @@ def find_chunks(data: np.ndarray, begins: np.ndarray) -> np.ndarray:
 
 
 COLUMNS = "n_a long, n_b long, n_groups long, n_links long, groups string, same array<int>, same_times array<int>, pairs array<long>, pair_times array<int>"
-# Distinct chunks a task remembers, with all their links.
-CHUNKS = 200_000
 
 
 def _lists(values: np.ndarray, text: np.ndarray, texts: int) -> pa.ListArray:
@@ -110,8 +163,7 @@ def _lists(values: np.ndarray, text: np.ndarray, texts: int) -> pa.ListArray:
 
 def _links(byte_file: str, piece_file: str):
     def make():
-        pair = TokenizerPair(byte_file, piece_file)
-        table = WordTable(pair.link, CHUNKS)
+        pair, table = _linker(byte_file, piece_file)
 
         def compute(texts: pa.Array) -> list:
             texts = texts.cast(pa.large_string()).fill_null("")

@@ -68,6 +68,6 @@ def test_alignment_equals_comparing_all_pairs(spark, request, tokenizers, table)
 
 
 def test_very_long_words_are_aligned(spark, tokenizers):
-    docs = spark.createDataFrame([(1, "x" * 200_000, 0), (2, "word " * 100_000, 1)], "doc_id long, text string, n int")
+    docs = spark.createDataFrame([(1, "x" * 200_000, 0), (2, "word " * 100_000, 1), (3, " " * 1_000_000 + "x", 1)], "doc_id long, text string, n int")
     rows = score_alignment(docs, os.path.join(tokenizers, "byte_bpe_50k.json"), os.path.join(tokenizers, "piece_bpe_32k.model")).collect()
     assert all(r.n_a and r.n_links >= max(r.n_a, r.n_b) for r in rows)
