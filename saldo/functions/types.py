@@ -26,6 +26,8 @@ ROUBLE = 643
 TURNOVER_MART = "dm_account_turnover_f"
 BALANCE_MART = "dm_account_balance_f"
 SKETCH_MART = "dm_account_sketch_f"
+REPORTED_MART = "dm_balance_reported_f"
+VERSION_TABLE = "dm_account_version_d"
 LOAD_LOG = "load_log"
 
 # Run statuses written to the load log.

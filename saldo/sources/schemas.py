@@ -105,6 +105,17 @@ BALANCE = _schema(
 # One sketch per date of the accounts that its postings name.
 SKETCHES = _schema(("on_date", DateType(), False), ("sketch", BinaryType(), True))
 
+# Versions of accounts built from extracts; `on_date` is the last day of a version.
+ACCOUNT_VERSIONS = _schema(
+    ("on_date", DateType(), False),
+    ("account_rk", LongType(), False),
+    ("data_actual_date", DateType(), False),
+    ("account_number", StringType(), True),
+    ("char_type", StringType(), True),
+    ("currency_rk", LongType(), True),
+    ("currency_code", StringType(), True),
+)
+
 # Which version of a mart holds a date's rows, and how many.
 COMMITS = _schema(
     ("on_date", DateType(), True),

@@ -1,6 +1,7 @@
 """Stored marts: interrupted writes, replaced dates, reports on stored rows, and sketches."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -128,3 +129,29 @@ def test_stored_sketches_are_close_to_exact_counts(spark, data_dir):
         exact = len(by_day.get(day, ())), len(set().union(*(by_day.get(d, set()) for d in days[max(0, i - 29) : i + 1])))
         for value, true in zip(found[day], exact, strict=True):
             assert abs(value - true) <= (0.05 * true if true >= 20 else 0)
+
+
+def test_replaced_versions_go_when_nobody_reads_them(spark, tmp_root):
+    day, other = dt.date(2018, 1, 1), dt.date(2018, 1, 2)
+    marts, folder = Marts(spark, tmp_root), Path(tmp_root) / BALANCE_MART / "rows"
+    marts.ensure()
+
+    def load(target, amount, *dates):
+        rows = spark.createDataFrame([(d, 1, amount) for d in dates], "on_date date, account_rk long, balance_out int")
+        target.replace_dates(BALANCE_MART, rows.selectExpr("*", "balance_out as balance_out_rub"), dict.fromkeys(dates, 1))
+
+    def stored(rows):
+        return sorted((r.on_date, int(r.balance_out)) for r in rows.collect())
+
+    load(Marts(spark, tmp_root), 1, day)
+    load(marts, 2, day, other)
+    before = marts.read(BALANCE_MART)
+    load(marts, 3, day)
+    # A reader that began before the last load keeps its rows until the clean-up.
+    assert stored(before) == [(day, 2), (other, 2)]
+    assert marts.remove_replaced() == 0 and len(list(folder.glob("version=*"))) == 3
+    load(marts, 4, day, other)
+    assert marts.remove_replaced() == 2 and marts.remove_replaced() == 0
+    assert stored(marts.read(BALANCE_MART)) == [(day, 4), (other, 4)]
+    # What another object wrote is not this one's to delete.
+    assert len(list(folder.glob("version=*"))) == 2
