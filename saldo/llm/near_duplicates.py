@@ -199,6 +199,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of `docs` that stay when each group of near duplicates keeps one document."""
+    """The rows of `docs` that stay when each group of near duplicates keeps one document.
+
+    Texts without words, null ones included, all stay, as do rows without an id. Repeated rows
+    of a document that stays are all kept; an empty table gives an empty one.
+    """
     found = near_duplicates(docs, shingle, percent).groupBy("doc_id").agg(F.max("kept").alias("kept"))
     return docs.join(found.where("not kept").select("doc_id"), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
