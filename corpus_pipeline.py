@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, sf_dir), works on all that the stage before it kept, and
-returns a table with the columns of `documents`; the last returns the packed pieces.
+returns a table with the columns of `documents`; the last returns the packed pieces. An
+empty table stays empty, and other columns are kept as they are.
 `run` writes every stage's result as Parquet and reads it back for the next.
 """
 
@@ -20,22 +21,25 @@ from saldo.sources.workspace import new_workspace
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without an identifiable language go."""
+    """Documents without an identifiable language go: null and empty texts and those without a letter."""
     return keep_identified(docs)
 
 
 def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of equal texts, the document with the largest id stays."""
+    """Of equal texts, the document with the largest id stays; null counts as empty. Of rows that
+    repeat that id, one stays."""
     return drop_exact_duplicates(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share 80 % of their five-word shingles, one stays."""
+    """Of documents that share 80 % of their five-word shingles, the one with the smallest id
+    stays. Texts without words are like no other and stay."""
     return drop_near_duplicates(docs)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Secrets in the texts are masked; every document stays, with its new length."""
+    """Secrets in the texts are masked; every document stays, with its new length. A null
+    text or length stays null."""
     masked = mask_secrets(docs)
     if "n_chars" not in docs.columns:
         return masked
@@ -44,7 +48,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places all tokens in training sequences."""
+    """Places all tokens in training sequences; a null or empty text has its end token alone."""
     return pack(docs, tokenizer_file("word_bpe_49k.json"))
 
 

@@ -157,9 +157,9 @@ def account_version_overlaps(spark: SparkSession, root: str) -> DataFrame:
     overlaps cost no pairwise comparison.
     """
     far = F.lit(dt.date(9999, 12, 31))
-    flagged = overlapping_versions(
-        Ledger(spark, root).accounts.select("account_rk", "data_actual_date", "data_actual_end_date")
-    )
+    accounts = Ledger(spark, root).accounts.select("account_rk", "data_actual_date", "data_actual_end_date")
+    # A version that ends before it starts holds on no day.
+    flagged = overlapping_versions(accounts.where("data_actual_end_date is null or data_actual_end_date >= data_actual_date"))
     x, y = flagged.alias("x"), flagged.alias("y")
     end_x = F.coalesce(F.col("x.data_actual_end_date"), far)
     end_y = F.coalesce(F.col("y.data_actual_end_date"), far)
@@ -184,6 +184,7 @@ SELECT x.account_rk, x.data_actual_date AS start_1, y.data_actual_date AS start_
        ELSE least(coalesce(x.data_actual_end_date, DATE '9999-12-31'), coalesce(y.data_actual_end_date, DATE '9999-12-31')) END AS overlap_to
 FROM md_account_d x JOIN md_account_d y ON x.account_rk = y.account_rk AND x.data_actual_date < y.data_actual_date
   AND y.data_actual_date <= coalesce(x.data_actual_end_date, DATE '9999-12-31')
+WHERE coalesce(x.data_actual_end_date >= x.data_actual_date, true) AND coalesce(y.data_actual_end_date >= y.data_actual_date, true)
 """
 
 
