@@ -7,7 +7,6 @@ be read as the declared types fails the read instead of producing NULLs.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType,
     BinaryType,
     DateType,
     LongType,
@@ -121,7 +120,6 @@ COMMITS = _schema(
     ("on_date", DateType(), True),
     ("version", StringType(), True),
     ("n_rows", LongType(), True),
-    ("partial", BooleanType(), True),
 )
 
 # Source tables by file name.

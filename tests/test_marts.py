@@ -45,35 +45,6 @@ def test_a_write_that_stops_before_its_commit_changes_nothing(spark, tmp_root, m
     assert collected(reader) == before
 
 
-def test_an_upsert_writes_only_what_it_touches(spark, tmp_root):
-    marts, first, second = Marts(spark, tmp_root), D(2018, 1, 1), D(2018, 1, 2)
-    marts.ensure()
-    stored = [(first, k, "1") for k in range(100)] + [(second, 7, "1")]
-    marts.replace_dates(BALANCE_MART, balances(spark, stored), {first: 100, second: 1})
-
-    def upsert(rows, touched):
-        marts.upsert(BALANCE_MART, balances(spark, rows), spark.createDataFrame(touched, "on_date date, account_rk long"))
-
-    upsert([(first, 5, "2"), (D(2018, 1, 3), 5, "2")], [(first, 5), (first, 6), (D(2018, 1, 3), 5)])
-    upsert([(first, 5, "3"), (first, 6, "4")], [(first, 5), (first, 6), (second, 7)])
-    assert spark.read.parquet(f"{marts.path(BALANCE_MART)}/changes").count() == 6
-
-    expected = {(first, k): dec("1") for k in range(100)} | {(first, 5): dec("3"), (first, 6): dec("4"), (D(2018, 1, 3), 5): dec("2")}
-
-    def current():
-        rows = marts.read(BALANCE_MART).collect()
-        assert len(rows) == len(expected)
-        return {(r["on_date"], r["account_rk"]): r["balance_out"] for r in rows}
-
-    assert current() == expected
-    marts.fold(BALANCE_MART)
-    assert current() == expected
-    assert marts.read(BALANCE_MART, second, second).count() == 0
-    # A whole version written later replaces the changes as well.
-    marts.replace_dates(BALANCE_MART, balances(spark, [(first, 1, "9")]), {first: 1})
-    assert [r["account_rk"] for r in marts.read(BALANCE_MART, first, first).collect()] == [1]
-
-
 def test_history_of_a_stored_mart_reads_no_postings(spark, tmp_root):
     ledger = Ledger(spark, write_ledger(spark, f"{tmp_root}/src"))
     wh = Warehouse(spark, f"{tmp_root}/wh").ensure()
