@@ -21,7 +21,8 @@ from saldo.sources.workspace import new_workspace
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without an identifiable language go: null and empty texts and those without a letter."""
+    """Documents without an identifiable language go: null and empty texts, those without a letter,
+    and long ones that look like no language, such as encoded data."""
     return keep_identified(docs)
 
 
