@@ -132,21 +132,25 @@ FROM ft_posting_f GROUP BY ALL HAVING count(*) > 1
 def orphan_turnover(spark: SparkSession, root: str, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
     """Turnover rows whose account has no closed-end version valid that day, with why."""
     ledger = Ledger(spark, root)
-    t = account_turnover(ledger.postings, ledger.accounts, ledger.rates, start, end)
-    v = ledger.accounts.select(
+    # Versions are few beside account-days: hashing them spares a sort of all turnover.
+    accounts = ledger.accounts.hint("shuffle_hash")
+    t = account_turnover(ledger.postings, accounts, ledger.rates, start, end)
+    v = accounts.select(
         F.col("account_rk").alias("_a"), F.col("data_actual_date").alias("_s"), F.col("data_actual_end_date").alias("_e")
     )
-    joined = t.join(v, t["account_rk"] == v["_a"], "left")
+    # Turnover with a valid version goes first, so only orphans are grouped.
+    valid = (t["account_rk"] == v["_a"]) & valid_closed(t["on_date"], v["_s"], v["_e"])
+    orphans = t.join(v, valid, "left_anti")
+    joined = orphans.join(v, orphans["account_rk"] == v["_a"], "left")
     amounts = ["credit_amount", "debet_amount", "credit_amount_rub", "debet_amount_rub"]
     per_row = joined.groupBy("on_date", "account_rk", *amounts).agg(
         F.count("_a").alias("n_versions"),
-        F.max(F.coalesce(valid_closed(F.col("on_date"), F.col("_s"), F.col("_e")), F.lit(False))).alias("closed_valid"),
         F.max(F.coalesce(F.col("_e").isNull() & (F.col("_s") <= F.col("on_date")), F.lit(False))).alias("open_started"),
     )
     reason = (
         F.when(F.col("n_versions") == 0, "no_version").when(F.col("open_started"), "open_end").otherwise("not_valid")
     )
-    return per_row.where(~F.col("closed_valid")).select("on_date", "account_rk", *amounts, reason.alias("reason"))
+    return per_row.select("on_date", "account_rk", *amounts, reason.alias("reason"))
 
 
 def account_version_overlaps(spark: SparkSession, root: str) -> DataFrame:

@@ -51,6 +51,19 @@ def test_turnover_scans_postings_once_and_broadcasts_rates(spark, data_dir):
     assert "PushedFilters: [IsNotNull(oper_date), GreaterThanOrEqual(oper_date,2018-01-01)" in text
 
 
+def test_orphan_turnover_neither_sorts_nor_groups_turnover_with_a_version(spark, data_dir):
+    from saldo.queries.quality import orphan_turnover
+
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(orphan_turnover(spark, f"{data_dir}/sf0.001"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert "SortMergeJoin" not in text
+    assert "LeftAnti" in text
+
+
 def test_top_k_is_limited_per_task_before_the_shuffle(spark, data_dir):
     from saldo.queries.reports import top_accounts_by_turnover
 
