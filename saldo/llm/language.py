@@ -36,7 +36,8 @@ LEAST_PIECES = 100
 # fewer bytes stay: in them, one number or key may outweigh all words.
 NO_LANGUAGE = 0.9
 LEAST_BYTES = 256
-_BATCH = 2048
+# Windows read at once: few, so that a task needs little memory however long its texts are.
+_BATCH = 512
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
