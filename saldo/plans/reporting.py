@@ -36,6 +36,17 @@ class ReportedBalances:
         return counts[day]
 
 
+def earliest_change(postings: DataFrame, start: dt.date | str, after: dt.date | str, by: dt.date | str | None = None) -> dt.date | None:
+    """The earliest date from `start` on of the postings that arrived later than `after`, and no
+    later than `by`: marts loaded on `after` are stale from it on. None without such postings.
+
+    postings: the posting columns and `arrived_on`.
+    """
+    new = postings.where((F.col("oper_date") >= F.lit(as_date(start))) & (F.col("arrived_on") > F.lit(as_date(after))))
+    new = new if by is None else new.where(F.col("arrived_on") <= F.lit(as_date(by)))
+    return new.agg(F.min("oper_date").alias("day")).collect()[0]["day"]
+
+
 def late_postings(postings: DataFrame, start: dt.date | str, month_ends: list[dt.date]) -> DataFrame:
     """(on_date, account_rk, n_late): postings dated from `start` to a month end that arrived
     after it and name the account. A posting within one account counts once.

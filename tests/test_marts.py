@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from saldo.functions.types import BALANCE_MART, SKETCH_MART, TURNOVER_MART
 from saldo.operators.activity import active_accounts
 from saldo.plans.loads import Warehouse, backfill, load_turnover, seed_balance
+from saldo.plans.reporting import earliest_change
 from saldo.queries.loads import account_history, history, latest_balances
 from saldo.queries.monitoring import stored_account_sketches
 from saldo.sources.marts import Marts
@@ -126,3 +127,12 @@ def test_replaced_versions_go_when_nobody_reads_them(spark, tmp_root):
     assert stored(marts.read(BALANCE_MART)) == [(day, 4), (other, 4)]
     # What another object wrote is not this one's to delete.
     assert len(list(folder.glob("version=*"))) == 2
+
+
+def test_marts_are_stale_from_the_earliest_date_that_got_new_postings(spark):
+    start, loaded = D(2018, 1, 1), D(2018, 1, 31)
+    dated = [(D(2017, 12, 30), D(2018, 2, 1)), (D(2018, 1, 9), D(2018, 1, 31)), (D(2018, 1, 20), D(2018, 2, 9)), (D(2018, 1, 15), D(2018, 3, 1)), (D(2018, 2, 1), D(2018, 2, 1))]
+    postings = spark.createDataFrame(dated, "oper_date date, arrived_on date")
+    assert earliest_change(postings, start, loaded) == D(2018, 1, 15)
+    assert earliest_change(postings, start, loaded, D(2018, 2, 28)) == D(2018, 1, 20)
+    assert earliest_change(postings, start, D(2018, 3, 1)) is None
