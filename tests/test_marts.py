@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from saldo.functions.types import BALANCE_MART, SKETCH_MART, TURNOVER_MART
 from saldo.operators.activity import active_accounts
+from saldo.operators.checks import KeyViolation
 from saldo.plans.loads import Warehouse, backfill, load_turnover, seed_balance
 from saldo.plans.reporting import earliest_change
 from saldo.queries.loads import account_history, history, latest_balances
@@ -136,3 +137,26 @@ def test_marts_are_stale_from_the_earliest_date_that_got_new_postings(spark):
     assert earliest_change(postings, start, loaded) == D(2018, 1, 15)
     assert earliest_change(postings, start, loaded, D(2018, 2, 28)) == D(2018, 1, 20)
     assert earliest_change(postings, start, D(2018, 3, 1)) is None
+
+
+def test_rows_are_computed_once_and_checked_before_they_are_current(spark, tmp_root):
+    marts, day, other = Marts(spark, tmp_root), D(2018, 1, 1), D(2018, 1, 2)
+    marts.ensure()
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = balances(spark, [(day, 1, "5"), (day, 2, "6"), (other, 1, "7")]).mapInPandas(counted, BALANCE)
+    marts.replace_dates(BALANCE_MART, rows, {day: 2, other: 1})
+    assert computed.value == 3
+    assert marts.replace_checked(BALANCE_MART, rows, [day, other, D(2018, 1, 3)]) == {day: 2, other: 1, D(2018, 1, 3): 0}
+    assert computed.value == 6
+    before = collected(marts.read(BALANCE_MART))
+    with pytest.raises(KeyViolation):
+        marts.replace_checked(BALANCE_MART, balances(spark, [(day, 3, "1"), (day, 3, "2")]), [day])
+    assert collected(marts.read(BALANCE_MART)) == before
+    assert marts.replace_checked(BALANCE_MART, balances(spark, []), [day]) == {day: 0}
+    assert marts.read(BALANCE_MART).count() == 1
