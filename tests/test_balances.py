@@ -4,8 +4,12 @@ import datetime as dt
 
 import pytest
 
+from saldo.operators.balance import running_balance
 from saldo.queries import loads, reports
+from saldo.sources.schemas import BALANCE, TURNOVER
+from saldo.sources.tables import Ledger
 from tests.day_by_day import marts
+from tests.golden import write_ledger
 from tests.oracle import diff
 
 FOLDER = "sf0.001"
@@ -178,3 +182,10 @@ def test_balance_rollforward(spark, data_dir, oracle):
         SELECT account_rk, opening_balance, signed_turnover, coalesce(opening_balance, 0) + signed_turnover,
           closing_balance, closing_balance - (coalesce(opening_balance, 0) + signed_turnover), n_breaks
         FROM g""")
+
+
+def test_balances_without_turnover_are_rolled_in_many_tasks(spark, tmp_root):
+    ledger = Ledger(spark, write_ledger(spark, f"{tmp_root}/src"))
+    turnover, stored = spark.createDataFrame([], TURNOVER), spark.createDataFrame([], BALANCE)
+    rows = running_balance(ledger.accounts, turnover, stored, "2018-01-01", "2018-03-31", spread=True)
+    assert rows.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
