@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from saldo.functions.types import ASSET, BALANCE_MART, LIABILITY, MONEY_SUM
 from saldo.operators.account_types import CHART_ROWS, ledger_code, repair_types
-from saldo.operators.balance import running_balance
+from saldo.operators.balance import running_balance as roll
 from saldo.operators.bounded import broadcast_if_small
 from saldo.plans.loads import backfill, seed_balance
 from saldo.queries.loads import BALANCE_LISTING_SQL, RUNNING_BALANCE_SQL, fresh_warehouse, period_turnover_rows, seeded_rows
@@ -61,7 +61,7 @@ def account_type_repair(spark: SparkSession, root: str, start=PERIOD_START, end=
     turnover, seeded = stage(period_turnover_rows(ledger, start, end)), stage(seeded_rows(ledger))
 
     def balances(accounts: DataFrame, kind: str, prefix: str) -> DataFrame:
-        rows = running_balance(accounts, turnover, seeded, start, end, ("char_type",))
+        rows = roll(accounts, turnover, seeded, start, end, ("char_type",))
         return rows.select("on_date", "account_rk", F.col("char_type").alias(kind), F.col("balance_out").alias(f"{prefix}_balance"), F.col("balance_out_rub").alias(f"{prefix}_balance_rub"))
 
     both = balances(ledger.accounts, "char_type", "old").join(balances(spark.read.parquet(path), "repaired_type", "new"), ["on_date", "account_rk"])
