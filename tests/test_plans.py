@@ -6,6 +6,7 @@ import importlib
 import inspect
 import io
 import pkgutil
+from decimal import Decimal
 
 import pytest
 
@@ -92,3 +93,38 @@ def test_balance_roll_shuffles_versions_not_the_spine(spark, data_dir):
     union = next(i for i, line in enumerate(lines) if "Union" in line)
     first_child = lines[union + 1 : union + 4]
     assert any("Generate" in line for line in first_child)
+
+
+def test_balance_roll_sorts_days_only_and_passes_them_twice(spark, data_dir):
+    from saldo.queries.loads import running_balance
+
+    text = plan(running_balance(spark, f"{data_dir}/sf0.001"), "simple")
+    # Turnover meets its account before the versions are expanded to days, so the rows that
+    # are sorted and windowed are the balance rows and no others.
+    windows = [line for line in text.splitlines() if "- Window " in line and "on_date" in line]
+    assert len(windows) == 2
+    assert "collect_list" in text
+
+
+def test_a_repeated_turnover_row_fails_the_roll_where_a_balance_needs_it(spark):
+    import datetime as dt
+
+    from saldo.operators.balance import running_balance
+    from saldo.sources.schemas import BALANCE, TURNOVER
+
+    def day(n):
+        return dt.date(2018, 1, n)
+
+    accounts = spark.createDataFrame(
+        [(1, "А", 643, day(1), day(3))], "account_rk long, char_type string, currency_rk long, data_actual_date date, data_actual_end_date date"
+    )
+    row = {"account_rk": 1, "credit_amount": Decimal(1), "credit_amount_rub": Decimal(1), "debet_amount": Decimal(3), "debet_amount_rub": Decimal(3)}
+
+    def roll(*days):
+        turnover = spark.createDataFrame([{"on_date": day(n), **row} for n in days], TURNOVER)
+        rows = running_balance(accounts, turnover, spark.createDataFrame([], BALANCE), day(1), day(5))
+        return [int(r["balance_out"]) for r in rows.orderBy("on_date").collect()]
+
+    assert roll(1, 3, 5, 5) == [2, 2, 4]
+    with pytest.raises(Exception, match="repeated previous balance or turnover row"):
+        roll(1, 3, 3)
