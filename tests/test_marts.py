@@ -47,6 +47,31 @@ def test_a_write_that_stops_before_its_commit_changes_nothing(spark, tmp_root, m
     assert collected(reader) == before
 
 
+def test_balances_are_computed_once_and_written_straight_to_the_mart(spark, tmp_root, monkeypatch):
+    from saldo.plans import loads
+
+    ledger = Ledger(spark, write_ledger(spark, f"{tmp_root}/src"))
+    wh = Warehouse(spark, f"{tmp_root}/wh").ensure()
+    seed_balance(wh, ledger, D(2017, 12, 31))
+    staged = []
+    monkeypatch.setattr(loads, "stage", lambda df, stage=loads.stage: staged.append(df.columns) or stage(df))
+    backfill(wh, ledger, D(2018, 1, 1), D(2018, 1, 3))
+    assert wh.marts.read(BALANCE_MART, D(2018, 1, 1), D(2018, 1, 3)).count() > 0
+    assert len(staged) == 1 and "balance_out" not in staged[0]
+
+
+def test_prepared_rows_change_nothing_until_they_are_made_current(spark, tmp_root):
+    marts, day = Marts(spark, tmp_root), D(2018, 1, 1)
+    marts.ensure()
+    prepared = marts.prepare(BALANCE_MART, balances(spark, [(day, 1, "5")]), [day, D(2018, 1, 2)])
+    assert marts.read(BALANCE_MART).count() == 0
+    assert prepared.counts == {day: 1, D(2018, 1, 2): 0}
+    marts.replace_dates(BALANCE_MART, prepared, prepared.counts)
+    assert collected(marts.read(BALANCE_MART)) == collected(prepared.rows)
+    with pytest.raises(KeyViolation):
+        marts.prepare(BALANCE_MART, balances(spark, [(day, 1, "5"), (day, 1, "6")]), [day])
+
+
 def test_history_of_a_stored_mart_reads_no_postings(spark, tmp_root):
     ledger = Ledger(spark, write_ledger(spark, f"{tmp_root}/src"))
     wh = Warehouse(spark, f"{tmp_root}/wh").ensure()
